@@ -1,0 +1,78 @@
+"""Tables that change by publishing new versions instead of rewriting files.
+
+Each partition value (a namespace of the vector index, say) lives in its own
+folder of numbered versions; a write adds the next version of the partitions
+it changes and leaves the rest alone, and readers take the newest complete
+version (one with Spark's ``_SUCCESS`` marker) of every partition. A failed
+write leaves no marker and is never read; nothing is deleted.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storelens.sources.storage import list_dirs, path_exists
+
+
+def _folder(value: str) -> str:
+    return "p_" + value.encode("utf-8").hex()
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _versions(self, part: str) -> list[str]:
+        base = f"{self.path}/{_folder(part)}"
+        return [v for v in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
+
+    def parts(self) -> list[str]:
+        return [bytes.fromhex(p[2:]).decode("utf-8") for p in list_dirs(self.spark, self.path) if p.startswith("p_")]
+
+    def read_part(self, part: str) -> DataFrame | None:
+        versions = self._versions(part)
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{_folder(part)}/{versions[-1]}")
+
+    def read(self) -> DataFrame | None:
+        frames = [df for df in (self.read_part(p) for p in self.parts()) if df is not None]
+        if not frames:
+            return None
+        return reduce(lambda a, b: a.unionByName(b), frames)
+
+    def write_part(self, df: DataFrame, part: str) -> str:
+        """Publish ``df`` as the next version of partition ``part``."""
+        base = f"{self.path}/{_folder(part)}"
+        existing = list_dirs(self.spark, base)
+        nxt = 1 + max((int(v.split("=")[1]) for v in existing if v.startswith("v=")), default=0)
+        target = f"{base}/v={nxt:08d}"
+        df.write.mode("errorifexists").parquet(target)
+        return target
+
+
+def upsert(current: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``batch``, plus all of
+    ``batch``: every key present in the batch is replaced as a whole (all its
+    old rows go, all its new rows come), other keys are untouched."""
+    if current is None:
+        return batch
+    keys = batch.select(*key).distinct()
+    return current.join(keys, key, "left_anti").unionByName(batch.select(*current.columns))
+
+
+def require_same_columns(target: DataFrame, batch: DataFrame) -> None:
+    """Refuse an increment whose column names or types differ from the
+    target's."""
+    if [(f.name, f.dataType) for f in target.schema.fields] != [(f.name, f.dataType) for f in batch.schema.fields]:
+        raise ValueError(
+            f"increment columns {batch.dtypes} differ from the target's {target.dtypes}; refusing to merge"
+        )
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    return df.where(F.lit(False))
