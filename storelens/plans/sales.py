@@ -371,3 +371,41 @@ def ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
     from storelens.operators.reports import summary
 
     return summary(spark, folder)
+
+
+# ---------------------------------------------------------------- history
+
+
+def incremental_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the daily loads of the sales file (batches by load day) into
+    the sales fact; publishes the final table and the per-batch audit."""
+    from storelens.operators.incremental import replay_daily_loads
+    from storelens.sources.files import write_table
+    from storelens.sources.tables import run_dir
+
+    final, audit = replay_daily_loads(priced_sales(spark, folder))
+    out = run_dir(spark, "incremental_sales_merge", folder)
+    write_table(audit, f"{out}/batches")
+    skipped = spark.read.parquet(f"{out}/batches").agg(F.sum("skipped_lines")).first()[0]
+    log.info("daily loads skipped %s late lines in total", skipped)
+    return write_table(final, f"{out}/fct_sales")
+
+
+def customer_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of the customers from the dated extracts."""
+    from storelens.operators.history import snapshot_history
+    from storelens.sources.files import write_table
+    from storelens.sources.tables import run_dir
+
+    out = run_dir(spark, "customer_history_snapshot", folder)
+    return write_table(snapshot_history(read_table(spark, folder, "shopper_extracts")), f"{out}/customer_history")
+
+
+def version_history(spark: SparkSession, folder: str, customer_id: int = 10001) -> DataFrame:
+    """One customer's versions in order, current or historical."""
+    from storelens.operators.history import snapshot_history
+
+    hist = snapshot_history(read_table(spark, folder, "shopper_extracts").where(F.col("customerid") == customer_id))
+    return hist.select("customer_id", "location", "customer_segment", "valid_from", "valid_to", "status").orderBy(
+        "valid_from"
+    )

@@ -45,12 +45,17 @@ class VersionedTable:
             return None
         return reduce(lambda a, b: a.unionByName(b), frames)
 
-    def write_part(self, df: DataFrame, part: str) -> str:
+    def has_tag(self, part: str, tag: str) -> bool:
+        """True when a complete version of ``part`` was written with ``tag``
+        (a batch id, say), so a retried batch can tell it already landed."""
+        return any(v.endswith(f"-{tag}") for v in self._versions(part))
+
+    def write_part(self, df: DataFrame, part: str, tag: str | None = None) -> str:
         """Publish ``df`` as the next version of partition ``part``."""
         base = f"{self.path}/{_folder(part)}"
         existing = list_dirs(self.spark, base)
-        nxt = 1 + max((int(v.split("=")[1]) for v in existing if v.startswith("v=")), default=0)
-        target = f"{base}/v={nxt:08d}"
+        nxt = 1 + max((int(v.split("=")[1].split("-")[0]) for v in existing if v.startswith("v=")), default=0)
+        target = f"{base}/v={nxt:08d}" + (f"-{tag}" if tag else "")
         df.write.mode("errorifexists").parquet(target)
         return target
 
