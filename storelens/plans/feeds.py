@@ -56,20 +56,22 @@ def run_landing(spark: SparkSession, folder: str) -> str:
     return f"{out}/tables"
 
 
-def _landed(spark: SparkSession, tables: str, name: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{tables}/{name}").select(*columns)
+def _landed(spark: SparkSession, folder: str, kind: str, columns: list[str]) -> DataFrame:
+    tables = run_landing(spark, folder)
+    records = read_table(spark, folder, "feed_messages")
+    return landing.read_landed(spark, records, tables, kind).select(*columns)
 
 
 def land_price_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    return _landed(spark, run_landing(spark, folder), "ticks", feeds.LANDED_TICK_COLUMNS)
+    return _landed(spark, folder, "ticks", feeds.LANDED_TICK_COLUMNS)
 
 
 def land_news_articles(spark: SparkSession, folder: str) -> DataFrame:
-    return _landed(spark, run_landing(spark, folder), "news", feeds.LANDED_NEWS_COLUMNS)
+    return _landed(spark, folder, "news", feeds.LANDED_NEWS_COLUMNS)
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return _landed(spark, run_landing(spark, folder), "rejects", feeds.REJECT_COLUMNS)
+    return _landed(spark, folder, "rejects", feeds.REJECT_COLUMNS)
 
 
 def landed_ticks(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,14 @@ def append_new(df: DataFrame, target: str, key: list[str]) -> None:
     staged = df.withColumn("landed_date", F.to_date("broker_ts"))
     if path_exists(spark, target):
         days = [r[0] for r in staged.select("landed_date").distinct().collect()]
-        existing = spark.read.parquet(target).where(F.col("landed_date").isin(days)).select(*key, "landed_date")
+        # An explicit schema: a batch that had no rows of this kind leaves a
+        # folder with no data files, whose schema cannot be inferred.
+        existing = (
+            spark.read.schema(staged.schema)
+            .parquet(target)
+            .where(F.col("landed_date").isin(days))
+            .select(*key, "landed_date")
+        )
         staged = staged.join(existing, [*key, "landed_date"], "left_anti")
     staged.write.mode("append").partitionBy("landed_date").parquet(target)
 
@@ -98,6 +105,16 @@ def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         parsed.unpersist()
 
 
+def landed_schema(records: DataFrame, kind: str):
+    """Schema of landing table ``kind`` (ticks, news or rejects)."""
+    decode = {"ticks": feeds.decode_ticks, "news": feeds.decode_news, "rejects": feeds.decode_rejects}[kind]
+    return decode(feeds.with_parsed_payload(records.limit(0))).withColumn("landed_date", F.to_date("broker_ts")).schema
+
+
+def read_landed(spark: SparkSession, records: DataFrame, tables: str, kind: str) -> DataFrame:
+    return spark.read.schema(landed_schema(records, kind)).parquet(f"{tables}/{kind}")
+
+
 def land_feed(records: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the landing query; tables go to ``out``/{ticks,news,rejects}."""
     writer = records.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, out)).option(
