@@ -11,7 +11,7 @@ from storelens.operators import feeds, quality, semantic
 from storelens.functions.labels import HEADLINE_CLASSES, SOURCE_CLASSES, VOLATILITY_CLASSES
 from storelens.sources.files import write_table
 from storelens.sources.storage import list_dirs
-from storelens.sources.tables import read_table, run_dir
+from storelens.sources.tables import read_table, run_dir, shared_dir
 from storelens.streaming import landing, monitor, publish
 
 REFRESHED_TICK_COLUMNS = [
@@ -48,9 +48,17 @@ REFRESHED_NEWS_COLUMNS = [
 
 
 def run_landing(spark: SparkSession, folder: str) -> str:
-    """Run the landing stream over the feed to completion; returns the
-    folder holding the ticks, news and rejects tables."""
-    out = run_dir(spark, "land_feed", folder)
+    """Run the landing stream over the feed until it has caught up; returns
+    the folder holding the ticks, news and rejects tables.
+
+    The landing job is one restartable stream per application and feed: its
+    checkpoint and tables live in one folder, and each call restarts it from
+    the checkpoint, so only records not yet read are decoded and appended.
+    """
+    import hashlib
+
+    tag = hashlib.md5(folder.encode("utf-8")).hexdigest()[:8]
+    out = f"{shared_dir(spark)}/storelens/land_feed/{tag}-{spark.sparkContext.applicationId}"
     q = landing.land_feed(landing.feed_stream(spark, folder), f"{out}/tables", f"{out}/checkpoint")
     q.awaitTermination()
     return f"{out}/tables"

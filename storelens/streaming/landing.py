@@ -87,7 +87,10 @@ def append_new(df: DataFrame, target: str, key: list[str]) -> None:
             .select(*key, "landed_date")
         )
         staged = staged.join(existing, [*key, "landed_date"], "left_anti")
-    staged.write.mode("append").partitionBy("landed_date").parquet(target)
+    # Rebalance by the partition column: one writer per day (adaptive
+    # execution splits a hot day), instead of every task writing a file for
+    # every day it holds.
+    staged.hint("rebalance", "landed_date").write.mode("append").partitionBy("landed_date").parquet(target)
 
 
 def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
