@@ -15,6 +15,7 @@ from storelens.functions.dates import day_of_week0, iso_ntz, iso_zulu_ntz, minut
 from storelens.functions.labels import headline_length, mentions_any, source_category, volatility
 from storelens.functions.text import word_count
 from storelens.operators.ordering import bucketed_lag
+from storelens.session import cut_lineage
 
 TICK_TOPIC = "bitcoin"
 NEWS_TOPIC = "news"
@@ -207,7 +208,7 @@ def refresh_news(landed_news: DataFrame, day: Column) -> tuple[DataFrame, DataFr
     marks = run_marks(landed, valid, F.col("_day"))
     with_mark = landed.join(marks, landed["_day"] == marks["run_day"], "left")
     taken_flag = F.col("is_first") | F.coalesce(F.col("event_timestamp") > F.col("mark"), F.lit(False))
-    flagged = with_mark.withColumn("_taken", taken_flag)
+    flagged = cut_lineage(with_mark.withColumn("_taken", taken_flag))
     audit = flagged.groupBy("run_day", "run_index", "mark").agg(
         F.count_if("_taken").alias("taken_rows"), F.count_if(~F.col("_taken")).alias("skipped_rows")
     )
@@ -230,7 +231,8 @@ def refresh_ticks(landed_ticks: DataFrame, day: Column) -> tuple[DataFrame, Data
     marks = run_marks(landed, F.col("_valid"), F.col("_day"))
     with_mark = landed.join(marks, landed["_day"] == marks["run_day"], "left")
     above = F.coalesce(F.col("event_timestamp") > F.col("mark"), F.lit(False))
-    flagged = with_mark.withColumn("_taken", F.col("is_first") | above)
+    # Several branches below read the flagged rows; materialize them once.
+    flagged = cut_lineage(with_mark.withColumn("_taken", F.col("is_first") | above))
     audit = flagged.groupBy("run_day", "run_index", "mark").agg(
         F.count_if("_taken").alias("taken_rows"), F.count_if(~F.col("_taken")).alias("skipped_rows")
     )

@@ -66,8 +66,7 @@ def run_landing(spark: SparkSession, folder: str) -> str:
 
 def _landed(spark: SparkSession, folder: str, kind: str, columns: list[str]) -> DataFrame:
     tables = run_landing(spark, folder)
-    records = read_table(spark, folder, "feed_messages")
-    return landing.read_landed(spark, records, tables, kind).select(*columns)
+    return landing.read_landed(spark, read_table(spark, folder, "feed_messages"), tables, kind).select(*columns)
 
 
 def land_price_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,14 +82,15 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch form of the landed ticks (same decoder as the stream)."""
-    records = feeds.with_parsed_payload(feeds.distinct_records(read_table(spark, folder, "feed_messages")))
-    return feeds.decode_ticks(records)
+    """The landed tick table (landing the feed first if this application has
+    not yet), already free of replays, as a Parquet scan."""
+    tables = run_landing(spark, folder)
+    return landing.read_landed(spark, read_table(spark, folder, "feed_messages"), tables, "ticks")
 
 
 def landed_news(spark: SparkSession, folder: str) -> DataFrame:
-    records = feeds.with_parsed_payload(feeds.distinct_records(read_table(spark, folder, "feed_messages")))
-    return feeds.decode_news(records)
+    tables = run_landing(spark, folder)
+    return landing.read_landed(spark, read_table(spark, folder, "feed_messages"), tables, "news")
 
 
 def enriched_ticks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -107,14 +107,16 @@ def refresh_tick_model(spark: SparkSession, folder: str) -> DataFrame:
     table, audit = enriched_ticks(spark, folder)
     out = run_dir(spark, "refresh_tick_model", folder)
     write_table(audit, f"{out}/runs")
-    return write_table(table, f"{out}/stg_bitcoin", partition_by=["price_date"]).select(*REFRESHED_TICK_COLUMNS)
+    by_month = table.withColumn("price_month", F.date_format("price_date", "yyyy-MM"))
+    return write_table(by_month, f"{out}/stg_bitcoin", partition_by=["price_month"]).select(*REFRESHED_TICK_COLUMNS)
 
 
 def refresh_news_model(spark: SparkSession, folder: str) -> DataFrame:
     table, audit = enriched_news(spark, folder)
     out = run_dir(spark, "refresh_news_model", folder)
     write_table(audit, f"{out}/runs")
-    return write_table(table, f"{out}/stg_news", partition_by=["news_date"]).select(*REFRESHED_NEWS_COLUMNS)
+    by_month = table.withColumn("news_month", F.date_format("news_date", "yyyy-MM"))
+    return write_table(by_month, f"{out}/stg_news", partition_by=["news_month"]).select(*REFRESHED_NEWS_COLUMNS)
 
 
 def topic_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,15 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.join("storelens", os.path.relpath(full, root)))
         sc.addPyFile(local)
         _shipped.add(key)
+
+
+def cut_lineage(df):
+    """Materialize ``df`` with a reliable checkpoint in the shared checkpoint
+    folder when the context has one, so that several later branches read it
+    once instead of recomputing it; without a checkpoint folder the DataFrame
+    is returned unchanged."""
+    try:
+        has_dir = df.sparkSession.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = False
+    return df.checkpoint(eager=True) if has_dir else df
