@@ -184,14 +184,16 @@ def run_marks(landed: DataFrame, valid: Column, day: Column, ts: str = "event_ti
     before the run) and mark. The table has one row per arrival day, so its
     window runs over days, not over rows.
     """
-    per_day = landed.groupBy(day.alias("run_day")).agg(F.max(F.when(valid, F.col(ts))).alias("_vmax"))
+    per_day = landed.groupBy(day.alias("run_day")).agg(
+        F.max(F.when(valid, F.col(ts))).alias("_vmax"), F.count_if(valid).alias("_nvalid")
+    )
     w_all = Window.orderBy("run_day")
-    prev_max = F.max("_vmax").over(w_all.rowsBetween(Window.unboundedPreceding, -1))
+    before = w_all.rowsBetween(Window.unboundedPreceding, -1)
     return per_day.select(
         "run_day",
         (F.row_number().over(w_all) - 1).alias("run_index"),
-        prev_max.isNull().alias("is_first"),
-        prev_max.alias("mark"),
+        F.coalesce(F.sum("_nvalid").over(before), F.lit(0)).__eq__(0).alias("is_first"),
+        F.max("_vmax").over(before).alias("mark"),
     )
 
 
@@ -257,7 +259,7 @@ def refresh_ticks(landed_ticks: DataFrame, day: Column) -> tuple[DataFrame, Data
                         "_runs",
                         lambda r: (r["run_index"] > F.col("run_index"))
                         & ~r["is_first"]
-                        & (F.col("event_timestamp").isNull() | (r["mark"] >= F.col("event_timestamp"))),
+                        & (F.col("event_timestamp").isNull() | r["mark"].isNull() | (r["mark"] >= F.col("event_timestamp"))),
                     ),
                     F.lit(1),
                 )["run_index"]
@@ -281,3 +283,49 @@ def refresh_ticks(landed_ticks: DataFrame, day: Column) -> tuple[DataFrame, Data
         .drop("_day", "_valid", "run_day", "run_index", "is_first", "mark", "_taken", "_member")
     )
     return enriched, audit
+
+
+# ------------------------------------------------------------------ one run
+
+
+def refresh_run(target, landed: DataFrame, run_day, kind: str) -> dict:
+    """Apply one run of the hourly refresh to a stored enriched table.
+
+    ``target`` is a ``VersionedTable``; ``kind`` is ``ticks`` or ``news``.
+    The run sees the landed rows that arrived on or before ``run_day``; while
+    the target is empty it takes all of them, afterwards those above the
+    target's latest event time. Ticks get the previous price of the run
+    before invalid rows are dropped. The enriched rows are upserted by id
+    into a new version tagged with the run day, so a retried run changes
+    nothing; an increment whose columns differ from the target's is refused.
+    Returns the run's mark and its taken and skipped counts.
+    """
+    from storelens.sources.versioned import require_same_columns, upsert
+
+    tag = str(run_day)
+    if target.has_tag(kind, tag):
+        return {"run_day": run_day, "applied": False}
+    current = target.read_part(kind)
+    arrived = F.to_date("broker_ts")
+    avail = landed.where(arrived <= F.lit(run_day))
+    empty = current is None or current.limit(1).count() == 0
+    mark = None if empty else current.agg(F.max("event_timestamp")).first()[0]
+    if empty:
+        new = avail
+    elif mark is None:
+        new = avail.where(F.lit(False))
+    else:
+        new = avail.where(F.col("event_timestamp") > F.lit(mark))
+    if kind == "ticks":
+        order = [F.col("event_timestamp").isNull(), F.col("event_timestamp"), F.col("kafka_partition"), F.col("kafka_offset")]
+        bucket = F.coalesce(F.date_trunc("minute", F.col("event_timestamp")), F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
+        lagged = bucketed_lag(new.withColumn("_run", F.lit(0)), "price", ["_run"], order, bucket, "previous_price").drop("_run")
+        enriched = enrich_ticks(lagged).withColumn("is_valid_record", tick_is_valid()).where("is_valid_record")
+    else:
+        enriched = enrich_news(new).withColumn("is_valid_record", news_is_valid()).where("is_valid_record")
+    if current is not None:
+        require_same_columns(current, enriched)
+    counts = avail.where(arrived == F.lit(run_day)).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    taken_today = new.where(arrived == F.lit(run_day)).count()
+    target.write_part(upsert(current, enriched, ["id"]), kind, tag=tag)
+    return {"run_day": run_day, "applied": True, "mark": mark, "taken": taken_today, "skipped": counts - taken_today}

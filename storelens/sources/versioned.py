@@ -67,13 +67,14 @@ def upsert(current: DataFrame | None, batch: DataFrame, key: list[str]) -> DataF
     if current is None:
         return batch
     keys = batch.select(*key).distinct()
-    return current.join(keys, key, "left_anti").unionByName(batch.select(*current.columns))
+    kept = current.join(keys, key, "left_anti").select(*current.columns)
+    return kept.unionByName(batch.select(*current.columns))
 
 
 def require_same_columns(target: DataFrame, batch: DataFrame) -> None:
     """Refuse an increment whose column names or types differ from the
     target's."""
-    if [(f.name, f.dataType) for f in target.schema.fields] != [(f.name, f.dataType) for f in batch.schema.fields]:
+    if {f.name: f.dataType for f in target.schema.fields} != {f.name: f.dataType for f in batch.schema.fields}:
         raise ValueError(
             f"increment columns {batch.dtypes} differ from the target's {target.dtypes}; refusing to merge"
         )

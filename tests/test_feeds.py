@@ -78,6 +78,19 @@ def test_tick_refresh_matches_run_by_run_simulation(spark):
     assert got == expected
     assert audit.agg(F.sum("skipped_rows")).first()[0] == 1
 
+    # The scheduled form, one run per arrival day, leaves the same table.
+    import tempfile
+
+    from storelens.sources.versioned import VersionedTable
+
+    target = VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stg")
+    skipped = 0
+    for day in sorted({b.date() for *_, b in plan}):
+        skipped += feeds.refresh_run(target, landed, day, "ticks")["skipped"]
+        assert feeds.refresh_run(target, landed, day, "ticks")["applied"] is False
+    stepwise = {r.kafka_offset: r.previous_price for r in target.read_part("ticks").collect()}
+    assert stepwise == expected and skipped == 1
+
 
 def test_news_refresh_waits_for_a_valid_first_article(spark):
     def news(headline, source_name, ts, published="2024-01-01T11:59:30Z"):
