@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 
 from storelens.functions.dates import day_of_week0, iso_ntz, iso_zulu_ntz, minute_boundaries
 from storelens.functions.labels import headline_length, mentions_any, source_category, volatility
-from storelens.functions.text import word_count
 from storelens.operators.ordering import bucketed_lag
 from storelens.session import cut_lineage
 

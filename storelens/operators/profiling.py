@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 
 def suggested_type(dtype: T.DataType, max_length: int | None) -> str:
@@ -32,21 +33,37 @@ def _type_expr(dtype: T.DataType, null_count: F.Column, max_length: F.Column) ->
     return F.concat(base, F.when(null_count == 0, F.lit(" NOT NULL")).otherwise(F.lit("")))
 
 
+def _sort_key(field: T.StructField) -> F.Column:
+    """A struct that orders a column's values by their type: numbers as
+    numbers, dates and times as such, anything else as text. Every column
+    maps into the same struct type, so all columns can be stacked."""
+    c = F.col(field.name)
+    t = field.dataType
+    num = isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType))
+    temporal = isinstance(t, (T.DateType, T.TimestampType, T.TimestampNTZType))
+    return F.struct(
+        (c.cast("double") if num else F.lit(None).cast("double")).alias("n"),
+        (c.cast("timestamp_ntz") if temporal else F.lit(None).cast("timestamp_ntz")).alias("t"),
+        (c.cast("boolean") if isinstance(t, T.BooleanType) else F.lit(None).cast("boolean")).alias("b"),
+        (F.lit(None).cast("string") if num or temporal or isinstance(t, T.BooleanType) else c.cast("string")).alias("s"),
+    )
+
+
 def profile_table(df: DataFrame, name: str, samples: int = 3) -> DataFrame:
     """One row per column of ``df``.
 
-    All counts come from one aggregation over the table; the sample values
-    (the smallest distinct non-NULL values, in typed order) are a distributed
-    top-k per column, so no column's values are gathered in one place.
+    Two passes: one aggregation for row, null and length counts, and one
+    stack of (column, value) pairs made distinct, which gives each column's
+    exact distinct count and its smallest distinct values in typed order. The
+    per-column top-k is a row-number limit that Spark applies within each
+    partition before the shuffle, so no column's values gather in one task.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count(c).alias(f"n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
+        aggs.append(F.count(F.col(f.name)).alias(f"n{i}"))
         if isinstance(f.dataType, T.StringType):
-            aggs.append(F.max(F.char_length(c)).alias(f"l{i}"))
+            aggs.append(F.max(F.char_length(F.col(f.name))).alias(f"l{i}"))
         else:
             aggs.append(F.lit(None).cast("int").alias(f"l{i}"))
     stats = df.agg(*aggs)
@@ -54,37 +71,42 @@ def profile_table(df: DataFrame, name: str, samples: int = 3) -> DataFrame:
         F.array(
             *[
                 F.struct(
+                    F.lit(i).alias("ordinal"),
                     F.lit(f.name).alias("column_name"),
                     F.lit(f.dataType.simpleString()).alias("data_type"),
                     F.col("_rows").alias("row_count"),
                     (F.col("_rows") - F.col(f"n{i}")).alias("null_count"),
-                    F.col(f"d{i}").alias("distinct_count"),
                     F.col(f"l{i}").cast("int").alias("max_length"),
                     _type_expr(f.dataType, F.col("_rows") - F.col(f"n{i}"), F.col(f"l{i}")).alias("suggested_type"),
-                    F.lit(i).alias("ordinal"),
                 )
                 for i, f in enumerate(fields)
             ]
         )
     )
     per_column = stats.select(rows)
-    # Each column contributes at most ``samples`` rows (a distributed top-k),
-    # so gathering them per column is bounded.
-    with_rank = [
-        df.select(F.col(f.name).alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .distinct()
-        .orderBy("_v")
-        .limit(samples)
-        .select(F.lit(f.name).alias("column_name"), F.struct(F.col("_v").alias("v")).alias("_k"), F.col("_v").cast("string").alias("_txt"))
-        .groupBy("column_name")
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_k"), F.col("_txt")))).alias("_pairs"))
-        .select("column_name", F.transform("_pairs", lambda p: p["_txt"]).alias("sample_values"))
-        for f in fields
-    ]
-    samples_df = reduce(DataFrame.unionByName, with_rank)
+    stacked = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("ordinal"), _sort_key(f).alias("k"), F.col(f.name).cast("string").alias("txt"))
+                    for i, f in enumerate(fields)
+                ]
+            )
+        )
+    ).where(F.col("txt").isNotNull())
+    values = stacked.distinct()
+    distinct_counts = values.groupBy("ordinal").agg(F.count(F.lit(1)).alias("distinct_count"))
+    w = Window.partitionBy("ordinal").orderBy("k")
+    smallest = (
+        values.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= samples)
+        .groupBy("ordinal")
+        .agg(F.array_sort(F.collect_list(F.struct("_r", "txt"))).alias("_s"))
+        .select("ordinal", F.transform("_s", lambda x: x["txt"]).alias("sample_values"))
+    )
     return (
-        per_column.join(samples_df, "column_name", "left")
+        per_column.join(distinct_counts, "ordinal", "left")
+        .join(smallest, "ordinal", "left")
         .select(
             F.lit(name).alias("table_name"),
             "column_name",
@@ -92,7 +114,7 @@ def profile_table(df: DataFrame, name: str, samples: int = 3) -> DataFrame:
             "row_count",
             "null_count",
             F.try_divide(F.lit(100.0) * F.col("null_count"), F.col("row_count")).alias("null_percent"),
-            "distinct_count",
+            F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
             "max_length",
             F.coalesce(F.col("sample_values"), F.array().cast("array<string>")).alias("sample_values"),
             "suggested_type",

@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from storelens.operators import retrieval
 from storelens.operators.chunking import split_text

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from storelens.functions.dates import minute_boundaries, parse_mdy
 from storelens.functions.labels import activity_status, headline_length, sale_size, source_category, tenure_segment, volatility

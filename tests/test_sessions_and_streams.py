@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from storelens.operators import sessions as ops
 from storelens.streaming import landing, monitor
