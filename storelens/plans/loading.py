@@ -83,17 +83,27 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     ]:
         fn().createOrReplaceTempView(name)
     staged, _ = stage_and_publish_sales(spark, folder, out)
-    write_table(marts.dim_customer(read_table(spark, folder, "shoppers")), f"{out}/dim_customer")
-    write_table(marts.dim_products(staged, read_table(spark, folder, "gst_rates")), f"{out}/dim_products")
-    write_table(sales.calendar(spark), f"{out}/dim_datetime")
+    dim_customer = write_table(marts.dim_customer(read_table(spark, folder, "shoppers")), f"{out}/dim_customer")
+    dim_products = write_table(marts.dim_products(staged, read_table(spark, folder, "gst_rates")), f"{out}/dim_products")
+    dim_datetime = write_table(sales.calendar(spark), f"{out}/dim_datetime")
     priced = marts.price_lines(staged, read_table(spark, folder, "coupon_offers"), read_table(spark, folder, "gst_rates"))
     fact = marts.fct_sales(priced).withColumn("sale_month", F.date_format("transaction_date", "yyyy-MM"))
     published = write_table(fact, f"{out}/fct_sales", partition_by=["sale_month"]).select(*marts.FCT_SALES_COLUMNS)
 
     from storelens.plans.quality import model_checks
 
-    tables, checks = model_checks(spark, folder)
-    tables["fct_sales"] = published
+    # Test what was published, not a recomputation of it.
+    tables, checks = model_checks(
+        spark,
+        folder,
+        published={
+            "stg_online_sales": staged,
+            "dim_customer": dim_customer,
+            "dim_products": dim_products,
+            "dim_datetime": dim_datetime,
+            "fct_sales": published,
+        },
+    )
     report = quality.quality_report(tables, checks)
     write_table(report, f"{out}/test_results")
     for row in spark.read.parquet(f"{out}/test_results").where(F.col("status") != "pass").collect():

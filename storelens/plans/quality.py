@@ -138,8 +138,14 @@ def invalid_segment_labels(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_segment_labels(read_table(spark, folder, "segment_assignments"))
 
 
-def model_checks(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list[quality.Check]]:
-    """The batch tables and data tests of the star schema and the seed."""
+def model_checks(
+    spark: SparkSession, folder: str, published: dict[str, DataFrame] | None = None
+) -> tuple[dict[str, DataFrame], list[quality.Check]]:
+    """The batch tables and data tests of the star schema and the seed.
+
+    ``published`` replaces tables by already written ones, so a build tests
+    what it published.
+    """
     Q = quality.Check
     stg_sales = sales.staged_sales(spark, folder)
     tables = {
@@ -155,6 +161,7 @@ def model_checks(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
         "customer_segments": read_table(spark, folder, "segment_assignments"),
         "shoppers": read_table(spark, folder, "shoppers"),
     }
+    tables.update(published or {})
     checks = [
         Q("unique_stg_customers_customerid", "stg_customers", "unique", "customerid"),
         Q("not_null_stg_customers_customerid", "stg_customers", "not_null", "customerid"),
