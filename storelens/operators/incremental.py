@@ -37,6 +37,18 @@ MERGED_COLUMNS = [
 ]
 
 
+def newer_than_target(src: DataFrame, target: DataFrame | None, column: str) -> tuple[DataFrame, object]:
+    """Rows of ``src`` strictly newer than the target's latest ``column``,
+    and that mark. An empty or missing target is a first run: everything
+    passes. A row equal to the mark, or NULL, does not pass."""
+    mark = None if target is None else target.agg(F.max(column)).first()[0]
+    if target is None or (mark is None and target.limit(1).count() == 0):
+        return src, None
+    if mark is None:
+        return src.where(F.lit(False)), None
+    return src.where(F.col(column) > F.lit(mark)), mark
+
+
 def batch_marks(lines: DataFrame, batch: Column) -> DataFrame:
     """One row per batch: batch, batch_index, is_first and the mark (the
     target's latest date before the batch).
@@ -97,12 +109,9 @@ def apply_batch(target: VersionedTable, batch: DataFrame, batch_id: str, part: s
         return {"batch_id": batch_id, "applied": False}
     current = target.read_part(part)
     rows = batch.select(*MERGED_COLUMNS)
-    if current is None:
-        mark, kept = None, rows
-    else:
+    if current is not None:
         require_same_columns(current, rows)
-        mark = current.agg(F.max("transaction_date")).first()[0]
-        kept = rows.where(F.col("transaction_date") > F.lit(mark)) if mark is not None else rows.where(F.lit(False))
+    kept, mark = newer_than_target(rows, current, "transaction_date")
     counts = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("transaction_date") > F.lit(mark)).alias("k") if mark is not None else F.lit(None).alias("k"),

@@ -98,3 +98,14 @@ def summary(spark: SparkSession, folder: str) -> DataFrame:
         ),
     ]
     return reduce(DataFrame.unionByName, parts).orderBy("o").drop("o")
+
+
+def preview(df: DataFrame, limit: int = 5) -> DataFrame:
+    """Any ``limit`` rows of a table."""
+    return df.limit(limit)
+
+
+def result_preview(df: DataFrame, limit: int = 20) -> tuple[list, int]:
+    """The first ``limit`` rows of a result and its full row count, for
+    showing a result without moving all of it to the driver."""
+    return df.limit(limit).collect(), df.count()

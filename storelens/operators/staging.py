@@ -57,3 +57,8 @@ def stg_discount_coupon(raw: DataFrame) -> DataFrame:
 
 def stg_tax_amount(raw: DataFrame) -> DataFrame:
     return raw.select("product_category", F.col("gst").cast("double"))
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Column names with spaces and hyphens turned into ``_``, lower-cased."""
+    return df.toDF(*[c.replace(" ", "_").replace("-", "_").lower() for c in df.columns])
