@@ -213,3 +213,26 @@ def stream_model_checks(spark: SparkSession, folder: str) -> tuple[dict[str, Dat
         Q("accepted_values_stg_news_headline_length_category", "stg_news", "accepted_values", "headline_length_category", tuple(HEADLINE_CLASSES)),
     ]
     return tables, checks
+
+
+def daily_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, high, low and close price per day of the enriched ticks.
+
+    Open and close are the prices of the day's first and last tick in
+    (event time, partition, offset) order; one grouped aggregation, combined
+    map-side before the shuffle by day.
+    """
+    ticks, _ = enriched_ticks(spark, folder)
+    key = F.struct("event_timestamp", "kafka_partition", "kafka_offset")
+    return (
+        ticks.groupBy("price_date")
+        .agg(
+            F.min_by("price", key).alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", key).alias("close_price"),
+            F.count(F.lit(1)).alias("tick_count"),
+            F.avg("change_24h").alias("avg_change_24h"),
+        )
+        .orderBy("price_date")
+    )

@@ -131,3 +131,25 @@ def test_decode_routes_every_record_once(spark):
     assert ticks == {0} and news == {5}
     assert rejects == {1: "unknown_topic", 2: "unknown_topic", 3: "bad_json", 4: "bad_json"}
     assert not (ticks | news) & set(rejects)
+
+
+def test_daily_price_summary_against_python(spark):
+    import os
+
+    from storelens.plans import feeds as plans
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    if not os.path.isdir(folder):
+        return
+    ticks, _ = plans.enriched_ticks(spark, folder)
+    by_day = {}
+    for r in ticks.collect():
+        by_day.setdefault(r.price_date, []).append(r)
+    got = {r.price_date: r for r in plans.daily_price_summary(spark, folder).collect()}
+    assert set(got) == set(by_day)
+    for day, rows in by_day.items():
+        rows.sort(key=lambda r: (r.event_timestamp, r.kafka_partition, r.kafka_offset))
+        g = got[day]
+        assert (g.open_price, g.close_price) == (rows[0].price, rows[-1].price)
+        assert (g.high_price, g.low_price, g.tick_count) == (max(r.price for r in rows), min(r.price for r in rows), len(rows))
