@@ -57,6 +57,18 @@ def _get(v: Column, key: str, typ: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", typ)
 
 
+def _number(v: Column, key: str, typ: str) -> Column:
+    """A JSON number as ``typ``; NULL when absent, null or not a number (a
+    numeric-looking string included)."""
+    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
+    return F.when(kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"), F.try_variant_get(v, f"$.{key}", typ))
+
+
+def _boolean(v: Column, key: str) -> Column:
+    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
+    return F.when(kind == "BOOLEAN", F.try_variant_get(v, f"$.{key}", "boolean"))
+
+
 def with_parsed_payload(records: DataFrame) -> DataFrame:
     """Add ``_v`` (the payload as a variant, NULL when it is not JSON) and
     ``is_json_object``."""
@@ -79,8 +91,8 @@ def decode_ticks(parsed: DataFrame) -> DataFrame:
         "kafka_offset",
         record_id().alias("id"),
         _get(v, "source", "string").alias("source"),
-        _get(v, "price", "double").alias("price"),
-        _get(v, "change_24h", "double").alias("change_24h"),
+        _number(v, "price", "double").alias("price"),
+        _number(v, "change_24h", "double").alias("change_24h"),
         iso_ntz(_get(v, "timestamp", "string")).alias("event_timestamp"),
         F.localtimestamp().alias("ingestion_timestamp"),
         "broker_ts",
@@ -102,8 +114,8 @@ def decode_news(parsed: DataFrame) -> DataFrame:
         _get(v, "source_name", "string").alias("source_name"),
         _get(v, "url", "string").alias("url"),
         iso_zulu_ntz(_get(v, "published_at", "string")).alias("published_at"),
-        _get(v, "word_count", "long").alias("word_count"),
-        _get(v, "has_crypto_mention", "boolean").alias("has_crypto_mention"),
+        _number(v, "word_count", "long").alias("word_count"),
+        _boolean(v, "has_crypto_mention").alias("has_crypto_mention"),
         iso_ntz(_get(v, "timestamp", "string")).alias("event_timestamp"),
         F.localtimestamp().alias("ingestion_timestamp"),
         "broker_ts",
