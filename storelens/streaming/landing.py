@@ -95,12 +95,21 @@ def append_new(df: DataFrame, target: str, key: list[str]) -> None:
 
 def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Route one micro-batch of broker records to the three landing tables."""
+    from concurrent.futures import ThreadPoolExecutor
+
     parsed = feeds.with_parsed_payload(feeds.distinct_records(batch)).persist()
     try:
-        append_new(feeds.decode_ticks(parsed), f"{out}/ticks", ["kafka_partition", "kafka_offset"])
-        append_new(feeds.decode_news(parsed), f"{out}/news", ["kafka_partition", "kafka_offset"])
         rejects = feeds.decode_rejects(parsed)
-        append_new(rejects, f"{out}/rejects", feeds.RECORD_KEY)
+        targets = [
+            (feeds.decode_ticks(parsed), f"{out}/ticks", ["kafka_partition", "kafka_offset"]),
+            (feeds.decode_news(parsed), f"{out}/news", ["kafka_partition", "kafka_offset"]),
+            (rejects, f"{out}/rejects", feeds.RECORD_KEY),
+        ]
+        # The three tables are independent appends of the same cached batch;
+        # submitting them together lets their jobs share the cluster.
+        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+            for done in [pool.submit(append_new, *t) for t in targets]:
+                done.result()
         sample = rejects.select(*feeds.RECORD_KEY, "reason").limit(LOGGED_REJECTS).collect()
         for r in sample:
             log.warning("rejected record %s/%s/%s: %s", r.topic, r.kafka_partition, r.kafka_offset, r.reason)
