@@ -30,3 +30,45 @@ SELECT kafka_partition, kafka_offset, json_extract_string(payload, '$.headline')
 FROM o WHERE topic = 'news'
 ORDER BY event_timestamp DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC LIMIT 5
 """
+
+REFRESH_NEWS_MODEL = _LANDED + """,
+n AS (
+  SELECT kafka_partition, kafka_offset, broker_ts::DATE AS day,
+         json_extract_string(payload, '$.headline') AS headline,
+         json_extract_string(payload, '$.description') AS description,
+         json_extract_string(payload, '$.source_name') AS source_name,
+         json_extract_string(payload, '$.category') AS category,
+         CASE WHEN json_type(payload::JSON, '$.word_count') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN TRY_CAST(json_extract(payload, '$.word_count') AS BIGINT) END AS word_count,
+         TRY_CAST(regexp_replace(replace(json_extract_string(payload, '$.published_at'), 'T', ' '), 'Z$', '') AS TIMESTAMP)
+           AS published_at,
+         TRY_CAST(json_extract_string(payload, '$.timestamp') AS TIMESTAMP) AS event_timestamp
+  FROM o WHERE topic = 'news'),
+v AS (SELECT *, coalesce(trim(headline) <> '' AND trim(source_name) <> '' AND published_at IS NOT NULL, false) AS valid
+      FROM n),
+pd AS (SELECT day, count(*) FILTER (WHERE valid) AS nv, max(event_timestamp) FILTER (WHERE valid) AS vmax FROM v GROUP BY day),
+m AS (SELECT day,
+             coalesce(sum(nv) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 AS is_first,
+             max(vmax) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM pd),
+t AS (SELECT v.* FROM v JOIN m ON v.day = m.day
+      WHERE v.valid AND (m.is_first OR coalesce(v.event_timestamp > m.mark, false)))
+SELECT kafka_partition, kafka_offset, headline, source_name, category, word_count, published_at, event_timestamp,
+       CASE WHEN word_count >= 10 THEN 'DETAILED' WHEN word_count >= 5 THEN 'MODERATE' ELSE 'BRIEF' END
+         AS headline_length_category,
+       event_timestamp::DATE AS news_date, hour(event_timestamp)::INTEGER AS news_hour,
+       dayofweek(event_timestamp)::INTEGER AS day_of_week,
+       date_diff('minute', date_trunc('minute', published_at), date_trunc('minute', event_timestamp)) AS processing_delay_minutes,
+       coalesce(upper(headline) LIKE '%BITCOIN%', false) OR coalesce(upper(headline) LIKE '%CRYPTO%', false)
+         OR coalesce(upper(description) LIKE '%BITCOIN%', false) OR coalesce(upper(description) LIKE '%CRYPTO%', false)
+         AS explicit_crypto_mention,
+       CASE WHEN upper(source_name) LIKE '%BBC%' OR upper(source_name) LIKE '%CNN%' THEN 'BROADCAST'
+            WHEN upper(source_name) LIKE '%REUTERS%' THEN 'WIRE_SERVICE' ELSE 'OTHER' END AS source_category,
+       true AS is_valid_record
+FROM t
+"""
+
+NEWS_BY_CATEGORY = f"""
+WITH r AS ({REFRESH_NEWS_MODEL})
+SELECT category, count(*) AS article_count, avg(word_count) AS avg_word_count FROM r GROUP BY 1
+ORDER BY article_count DESC
+"""

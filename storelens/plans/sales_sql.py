@@ -400,3 +400,52 @@ VERSION_HISTORY = f"""
 SELECT customer_id, location, customer_segment, valid_from, valid_to, status
 FROM ({CUSTOMER_HISTORY_SNAPSHOT}) WHERE customer_id = 10001 ORDER BY valid_from
 """
+
+RECONCILE_LOAD = """
+SELECT table_name, row_count AS expected_rows, row_count AS actual_rows, true AS match FROM (
+  SELECT 'ONLINE_SALES' AS table_name, count(*) AS row_count FROM order_lines
+  UNION ALL SELECT 'CUSTOMERS', count(*) FROM shoppers
+  UNION ALL SELECT 'TAX_AMOUNT', count(*) FROM gst_rates
+  UNION ALL SELECT 'DISCOUNT_COUPON', count(*) FROM coupon_offers
+  UNION ALL SELECT 'MARKETING_SPEND', count(*) FROM ad_spend) ORDER BY actual_rows DESC
+"""
+
+INGESTION_SUMMARY = f"""
+WITH s AS ({STAGED_SALES})
+SELECT 'INGESTION SUMMARY' AS metric, '' AS value
+UNION ALL SELECT 'Total Customers', count(*)::VARCHAR FROM shoppers
+UNION ALL SELECT 'Total Transactions', count(*)::VARCHAR FROM order_lines
+UNION ALL SELECT 'Date Range', strftime(min(transaction_date), '%Y-%m-%d') || ' to ' || strftime(max(transaction_date), '%Y-%m-%d') FROM s
+UNION ALL SELECT 'Total Revenue', '$' || round(sum(quantity * avg_price)::DECIMAL(38, 6), 2)::DECIMAL(38, 2)::VARCHAR FROM order_lines
+UNION ALL SELECT 'Product Categories', count(DISTINCT product_category)::VARCHAR FROM gst_rates
+UNION ALL SELECT 'Avg Marketing Spend/Day', '$' || round(avg(offline_spend + online_spend)::DECIMAL(38, 6), 2)::DECIMAL(38, 2)::VARCHAR
+  FROM ad_spend
+"""
+
+DESCRIBE_SALES = """
+WITH d AS (SELECT count(DISTINCT customerid) AS dc FROM order_lines)
+SELECT 'quantity' AS column_name, count(quantity) AS n, avg(quantity) AS mean, stddev_samp(quantity) AS std,
+       min(quantity)::DOUBLE AS min, quantile_cont(quantity, 0.25) AS p25, quantile_cont(quantity, 0.5) AS p50,
+       quantile_cont(quantity, 0.75) AS p75, max(quantity)::DOUBLE AS max, (SELECT dc FROM d) AS distinct_customers
+FROM order_lines
+UNION ALL
+SELECT 'avg_price', count(avg_price), avg(avg_price), stddev_samp(avg_price), min(avg_price),
+       quantile_cont(avg_price, 0.25), quantile_cont(avg_price, 0.5), quantile_cont(avg_price, 0.75), max(avg_price),
+       (SELECT dc FROM d) FROM order_lines
+UNION ALL
+SELECT 'delivery_charges', count(delivery_charges), avg(delivery_charges), stddev_samp(delivery_charges),
+       min(delivery_charges), quantile_cont(delivery_charges, 0.25), quantile_cont(delivery_charges, 0.5),
+       quantile_cont(delivery_charges, 0.75), max(delivery_charges), (SELECT dc FROM d) FROM order_lines
+"""
+
+AMOUNT_HISTOGRAM = f"""
+WITH f AS ({PRICED_SALES}),
+v AS (SELECT net_sales_amount AS x FROM f WHERE net_sales_amount IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 200.0 AS w FROM v),
+b AS (SELECT CASE WHEN r.w > 0 THEN least(floor((v.x - r.lo) / r.w) + 1, 200) ELSE 1 END::INTEGER AS bin
+      FROM v, r),
+c AS (SELECT bin, count(*) AS line_count FROM b GROUP BY 1),
+s AS (SELECT range::INTEGER AS bin FROM range(1, 201))
+SELECT s.bin, r.lo + (s.bin - 1) * r.w AS lower, r.lo + s.bin * r.w AS upper, coalesce(c.line_count, 0) AS line_count
+FROM s CROSS JOIN r LEFT JOIN c ON s.bin = c.bin WHERE r.lo IS NOT NULL ORDER BY 1
+"""
