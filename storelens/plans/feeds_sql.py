@@ -72,3 +72,33 @@ WITH r AS ({REFRESH_NEWS_MODEL})
 SELECT category, count(*) AS article_count, avg(word_count) AS avg_word_count FROM r GROUP BY 1
 ORDER BY article_count DESC
 """
+
+FEED_REJECTS = """
+WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM feed_messages)
+SELECT topic, kafka_partition, kafka_offset, payload,
+       CASE WHEN topic NOT IN ('bitcoin', 'news') THEN 'unknown_topic' ELSE 'bad_json' END AS reason
+FROM d WHERE topic NOT IN ('bitcoin', 'news')
+   OR coalesce(json_type((CASE WHEN json_valid(payload) THEN payload END)::JSON), '') <> 'OBJECT'
+"""
+
+PUBLISH_API_EVENTS = """
+WITH ok AS (SELECT fetched_at, endpoint, CASE WHEN json_valid(body) THEN body::JSON END AS b
+            FROM api_responses WHERE status_code = 200),
+t AS (SELECT fetched_at, 'bitcoin' AS source, TRY_CAST(json_extract(b, '$.bitcoin.usd') AS DOUBLE) AS price,
+             TRY_CAST(json_extract(b, '$.bitcoin.usd_24h_change') AS DOUBLE) AS change_24h
+      FROM ok WHERE endpoint = 'price'),
+a AS (SELECT fetched_at, json_extract_string(b, '$.articles[0].title') AS title,
+             json_extract_string(b, '$.articles[0].description') AS d,
+             json_extract_string(b, '$.articles[0].source.name') AS source_name,
+             json_extract_string(b, '$.articles[0].url') AS url,
+             json_extract_string(b, '$.articles[0].publishedAt') AS published_at
+      FROM ok WHERE endpoint = 'news' AND coalesce(json_type(b, '$.articles[0]'), 'NULL') <> 'NULL')
+SELECT fetched_at, source, price, change_24h, NULL AS headline, NULL AS description, NULL AS category,
+       NULL AS source_name, NULL AS url, NULL AS published_at, NULL::BIGINT AS word_count,
+       NULL::BOOLEAN AS has_crypto_mention FROM t
+UNION ALL
+SELECT fetched_at, 'news', NULL, NULL, title, coalesce(substring(d, 1, 200), 'No description available'), 'business',
+       source_name, url, published_at, len(regexp_extract_all(coalesce(d, ''), '\\S+'))::BIGINT,
+       lower(coalesce(title, '') || ' ' || coalesce(d, '')) LIKE '%crypto%'
+FROM a
+"""

@@ -449,3 +449,5 @@ s AS (SELECT range::INTEGER AS bin FROM range(1, 201))
 SELECT s.bin, r.lo + (s.bin - 1) * r.w AS lower, r.lo + s.bin * r.w AS upper, coalesce(c.line_count, 0) AS line_count
 FROM s CROSS JOIN r LEFT JOIN c ON s.bin = c.bin WHERE r.lo IS NOT NULL ORDER BY 1
 """
+
+LOAD_SALES_FILES = STAGED_SALES
