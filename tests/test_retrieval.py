@@ -112,6 +112,14 @@ def test_approx_search_recall_on_stored_vectors(spark):
         found.setdefault(r.query_id, set()).add(r.vec_id)
     recall = np.mean([len(truth[q] & found.get(q, set())) / len(truth[q]) for q in truth])
     assert recall >= 0.9
+    # Forced hashing: small buckets, the same neighbour reached through
+    # several tables counted once.
+    hashed = retrieval.approx_search(documents._vectors(spark, folder), 4, bits=2).collect()
+    forced = {}
+    for r in hashed:
+        forced.setdefault(r.query_id, []).append(r.vec_id)
+    assert all(len(v) == len(set(v)) for v in forced.values())
+    assert np.mean([len(truth[q] & set(forced.get(q, []))) / len(truth[q]) for q in truth]) >= 0.9
     emb = {r.vec_id: np.asarray(r.embedding, dtype=np.float64) for r in
            spark.read.parquet(os.path.join(folder, "embeddings.parquet")).collect()}
     for r in approx[:50]:
