@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from storelens.operators import feeds
@@ -153,3 +155,41 @@ def test_daily_price_summary_against_python(spark):
         g = got[day]
         assert (g.open_price, g.close_price) == (rows[0].price, rows[-1].price)
         assert (g.high_price, g.low_price, g.tick_count) == (max(r.price for r in rows), min(r.price for r in rows), len(rows))
+
+
+def simulate_real(rows):
+    """Run-by-run refresh over landed tick rows (dicts), as the hourly job."""
+    days = sorted({r["day"] for r in rows})
+    target = {}
+    for day in days:
+        avail = [r for r in rows if r["day"] <= day]
+        if not target:
+            new = avail
+        else:
+            stamps = [t["ts"] for t in target.values() if t["ts"] is not None]
+            mark = max(stamps) if stamps else None
+            new = [] if mark is None else [r for r in avail if r["ts"] is not None and r["ts"] > mark]
+        new.sort(key=lambda r: (r["ts"] is None, r["ts"] or T0, r["p"], r["o"]))
+        prev = None
+        for i, r in enumerate(new):
+            if r["price"] is not None and r["price"] > 0 and r["change"] is not None:
+                target[(r["p"], r["o"])] = {**r, "previous_price": prev if i > 0 else None}
+            prev = r["price"]
+    return {k: v["previous_price"] for k, v in target.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_tick_refresh_on_landed_data_matches_simulation(spark, scale):
+    from tests.conftest import data_dir
+
+    folder = data_dir(scale)
+    records = spark.read.parquet(f"{folder}/feed_messages.parquet")
+    landed = feeds.decode_ticks(feeds.with_parsed_payload(feeds.distinct_records(records)))
+    table, _ = feeds.refresh_ticks(landed, F.to_date("broker_ts"))
+    got = {(r.kafka_partition, r.kafka_offset): r.previous_price for r in table.collect()}
+    rows = [
+        {"p": r.kafka_partition, "o": r.kafka_offset, "price": r.price, "change": r.change_24h,
+         "ts": r.event_timestamp, "day": r.broker_ts.date()}
+        for r in landed.collect()
+    ]
+    assert got == simulate_real(rows)
