@@ -362,9 +362,11 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
-    from storelens.operators.reports import reconcile
+    """Loaded against source row counts per raw table; each mismatch is
+    logged as a warning."""
+    from storelens.operators.reports import reconcile, warn_mismatches
 
-    return reconcile(spark, folder)
+    return warn_mismatches(reconcile(spark, folder))
 
 
 def ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:

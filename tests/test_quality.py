@@ -65,3 +65,19 @@ def test_invalid_segment_labels(spark):
         "customer_id long, segment_id long, segment_name string",
     )
     assert sorted(r.customer_id for r in quality.invalid_segment_labels(seed).collect()) == [2, 3, 4, 5]
+
+
+def test_reconcile_reports_and_logs_a_mismatch(spark, caplog):
+    import logging
+
+    from storelens.operators import reports
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    short = spark.read.parquet(f"{folder}/shoppers.parquet").limit(3)
+    with caplog.at_level(logging.WARNING):
+        report = reports.warn_mismatches(reports.reconcile(spark, folder, loaded={"shoppers": short}))
+    rows = {r.table_name: r for r in report.collect()}
+    assert rows["CUSTOMERS"].actual_rows == 3 and rows["CUSTOMERS"].match is False
+    assert rows["ONLINE_SALES"].match is True
+    assert any("CUSTOMERS" in m for m in caplog.messages)
