@@ -193,3 +193,29 @@ def test_tick_refresh_on_landed_data_matches_simulation(spark, scale):
         for r in landed.collect()
     ]
     assert got == simulate_real(rows)
+
+
+def test_refresh_stream_over_landed_table(spark):
+    import os
+    import tempfile
+
+    from storelens.sources.versioned import VersionedTable
+    from storelens.streaming import refresh
+
+    def d(n, h=0):
+        return T0 + dt.timedelta(days=n, hours=h)
+
+    plan = [(0, -1.0, 1.0, d(0), d(0, 1)), (1, 10.0, 1.0, d(1), d(1, 1)), (2, -5.0, 1.0, d(1, 3), d(1, 4)),
+            (3, 12.0, 2.0, d(2), d(2, 1)), (4, 11.0, 0.5, d(1, 2), d(2, 2)), (5, 14.0, 3.0, d(3, 1), d(3, 2))]
+    rows = [("bitcoin", o, tick(p, c, ts), b) for o, p, c, ts, b in plan]
+    landed = feeds.decode_ticks(feeds.with_parsed_payload(feeds.distinct_records(records(spark, rows)))).withColumn(
+        "landed_date", F.to_date("broker_ts")
+    )
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(base, "ticks")
+    landed.write.partitionBy("landed_date").parquet(path)
+    target = VersionedTable(spark, os.path.join(base, "stg"))
+    refresh.start_refresh(spark, path, landed.schema, target, "ticks", os.path.join(base, "ck")).awaitTermination()
+    expected, _ = feeds.refresh_ticks(landed, F.to_date("broker_ts"))
+    got = {r.kafka_offset: r.previous_price for r in target.read_part("ticks").collect()}
+    assert got == {r.kafka_offset: r.previous_price for r in expected.collect()}
