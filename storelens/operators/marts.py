@@ -96,7 +96,7 @@ def price_lines(staged_sales: DataFrame, coupons: DataFrame, tax: DataFrame) ->
 
 
 def fct_sales(priced: DataFrame) -> DataFrame:
-    """The published fact: contract columns plus the build time."""
+    """The published fact: its columns in order, with the build time."""
     return priced.withColumn("processed_at", F.current_timestamp()).select(*FCT_SALES_COLUMNS)
 
 
