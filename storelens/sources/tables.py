@@ -38,7 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared output folder of the cluster.
 
     ``storelens.output.dir`` wins when set, then ``spark.checkpoint.dir``,
-    then the checkpoint folder set on the context.
+    then the checkpoint folder set on the context, then the session's
+    warehouse folder.
     """
     for key in ("storelens.output.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -50,6 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
         value = None
     if value:
         return value.rstrip("/")
+    # Last resort: the session's warehouse folder, which a cluster keeps on
+    # shared storage.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/storelens-output"
     raise RuntimeError(
         "No shared output folder: set spark.checkpoint.dir (or storelens.output.dir) "
         "to a folder every executor can reach."
