@@ -451,3 +451,46 @@ FROM s CROSS JOIN r LEFT JOIN c ON s.bin = c.bin WHERE r.lo IS NOT NULL ORDER BY
 """
 
 LOAD_SALES_FILES = STAGED_SALES
+
+NAME_SEGMENTS = f"""
+WITH r AS ({RFM_FEATURES}),
+p AS (SELECT s.segment_id, avg(recency_days) AS ar, avg(frequency) AS af, avg(monetary) AS am, avg(avg_order_value) AS av
+      FROM r JOIN segment_assignments s ON r.customer_id = s.customer_id
+      WHERE s.segment_id IS NOT NULL GROUP BY 1),
+c AS (SELECT segment_id FROM p ORDER BY am DESC NULLS LAST, segment_id LIMIT 1),
+l AS (SELECT segment_id FROM p WHERE segment_id NOT IN (SELECT segment_id FROM c)
+      ORDER BY af DESC NULLS LAST, segment_id LIMIT 1),
+b AS (SELECT segment_id FROM p WHERE segment_id NOT IN (SELECT segment_id FROM c UNION ALL SELECT segment_id FROM l)
+      ORDER BY av DESC NULLS LAST, segment_id LIMIT 1),
+a AS (SELECT segment_id FROM p WHERE segment_id NOT IN
+        (SELECT segment_id FROM c UNION ALL SELECT segment_id FROM l UNION ALL SELECT segment_id FROM b)
+      ORDER BY ar DESC NULLS LAST, segment_id LIMIT 1)
+SELECT segment_id,
+       CASE WHEN segment_id IN (SELECT * FROM c) THEN 'Champions (VIPs)'
+            WHEN segment_id IN (SELECT * FROM l) THEN 'Loyal Customers'
+            WHEN segment_id IN (SELECT * FROM b) THEN 'Big Spenders'
+            WHEN segment_id IN (SELECT * FROM a) THEN 'At-Risk (Lapsing)'
+            ELSE 'Occasional Shoppers' END AS segment_name,
+       CASE WHEN segment_id IN (SELECT * FROM c) THEN 3 WHEN segment_id IN (SELECT * FROM l) THEN 4
+            WHEN segment_id IN (SELECT * FROM b) THEN 0 WHEN segment_id IN (SELECT * FROM a) THEN 1 ELSE 2 END::BIGINT
+         AS new_segment_id
+FROM p
+"""
+
+SILHOUETTE_SCORE = f"""
+WITH z AS ({STANDARDIZE_FEATURES}),
+pts AS (SELECT row_number() OVER () AS pid, s.segment_id AS seg, z.* FROM z JOIN segment_assignments s
+        ON z.customer_id = s.customer_id WHERE s.segment_id IS NOT NULL),
+sizes AS (SELECT seg, count(*) AS n FROM pts GROUP BY 1),
+d AS (SELECT a.pid, a.seg AS own, b.seg AS other,
+             sum(sqrt((a.z_recency - b.z_recency) ** 2 + (a.z_frequency - b.z_frequency) ** 2
+                      + (a.z_monetary - b.z_monetary) ** 2 + (a.z_avg_order_value - b.z_avg_order_value) ** 2)) AS dist
+      FROM pts a JOIN pts b ON a.pid <> b.pid GROUP BY 1, 2, 3),
+m AS (SELECT d.pid, d.own, d.other, d.dist / CASE WHEN d.own = d.other THEN sz.n - 1 ELSE sz.n END AS mean_dist
+      FROM d JOIN sizes sz ON d.other = sz.seg),
+s AS (SELECT p.pid, max(m.mean_dist) FILTER (WHERE m.own = m.other) AS a,
+             min(m.mean_dist) FILTER (WHERE m.own <> m.other) AS b, max(sz.n) AS n_own
+      FROM pts p JOIN sizes sz ON p.seg = sz.seg LEFT JOIN m ON p.pid = m.pid GROUP BY p.pid)
+SELECT avg(CASE WHEN n_own <= 1 OR b IS NULL OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END)
+  AS silhouette FROM s
+"""
