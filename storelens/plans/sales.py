@@ -411,3 +411,26 @@ def version_history(spark: SparkSession, folder: str, customer_id: int = 10001)
     return hist.select("customer_id", "location", "customer_segment", "valid_from", "valid_to", "status").orderBy(
         "valid_from"
     )
+
+
+def revenue_by_product_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, lines, quantity and distinct SKUs per product group.
+
+    The group comes from each line's own category, the rule the product
+    dimension applies, so a SKU sold under several category spellings counts
+    in each group its lines carry and no line is counted twice. Ordered by
+    revenue descending.
+    """
+    from storelens.functions.labels import product_group
+
+    priced = priced_sales(spark, folder)
+    return (
+        priced.groupBy(product_group("product_category").alias("product_group"))
+        .agg(
+            F.sum("total_amount").alias("total_revenue"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("quantity").alias("total_quantity"),
+            F.count_distinct("product_sku").alias("product_count"),
+        )
+        .orderBy(F.col("total_revenue").desc_nulls_last(), "product_group")
+    )

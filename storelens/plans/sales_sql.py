@@ -494,3 +494,17 @@ s AS (SELECT p.pid, max(m.mean_dist) FILTER (WHERE m.own = m.other) AS a,
 SELECT avg(CASE WHEN n_own <= 1 OR b IS NULL OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END)
   AS silhouette FROM s
 """
+
+REVENUE_BY_PRODUCT_GROUP = f"""
+WITH f AS ({PRICED_SALES})
+SELECT CASE WHEN product_category IN ('Nest-USA', 'Nest-Canada', 'Nest', 'Google', 'Android', 'Waze') THEN 'Technology'
+            WHEN product_category IN ('Apparel', 'Accessories', 'Headgear') THEN 'Fashion & Apparel'
+            WHEN product_category IN ('Bags', 'Backpacks', 'More Bags') THEN 'Bags & Storage'
+            WHEN product_category IN ('Drinkware', 'Bottles', 'Housewares', 'Lifestyle') THEN 'Lifestyle & Home'
+            WHEN product_category IN ('Office', 'Notebooks & Journals') THEN 'Office & Stationery'
+            WHEN product_category IN ('Fun', 'Gift Cards') THEN 'Gifts & Entertainment'
+            ELSE 'Other' END AS product_group,
+       sum(total_amount) AS total_revenue, count(*) AS line_count, sum(quantity) AS total_quantity,
+       count(DISTINCT product_sku) AS product_count
+FROM f GROUP BY 1 ORDER BY total_revenue DESC NULLS LAST
+"""
