@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import threading
 import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
@@ -18,32 +20,25 @@ def ship_package(spark: SparkSession) -> None:
     Clusters normally install the package on every node; when they do not
     (or when the driver runs from a source checkout), the operators that run
     Python on executors call this once per application: it zips the package
-    into the shared output folder and adds it with ``addPyFile``.
+    and hands it to ``addPyFile``, with which the driver serves it to every
+    executor.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
     with _lock:
-        if key in _shipped:
+        if sc.applicationId in _shipped:
             return
-        from storelens.sources.tables import run_dir
-
         root = os.path.dirname(os.path.abspath(__file__))
-        target = run_dir(spark, "package") + "/storelens.zip"
-        local = target[len("file:") :] if target.startswith("file:") else target
-        if "://" in local:
-            # A remote shared folder: build locally is not possible without a
-            # writable local path, so rely on the installed package.
-            _shipped.add(key)
-            return
-        os.makedirs(os.path.dirname(local), exist_ok=True)
+        # The driver serves the file for as long as the application runs, and
+        # Spark removes this folder of its own when it ends.
+        local = os.path.join(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), "storelens.zip")
         with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, files in os.walk(root):
+            for where, _, files in os.walk(root):
                 for name in files:
                     if name.endswith(".py"):
-                        full = os.path.join(folder, name)
+                        full = os.path.join(where, name)
                         zf.write(full, os.path.join("storelens", os.path.relpath(full, root)))
         sc.addPyFile(local)
-        _shipped.add(key)
+        _shipped.add(sc.applicationId)
 
 
 def cut_lineage(df):
