@@ -29,7 +29,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies:
-    texts whose sets of five-word groups have a similarity of 0.8 or more."""
+    texts whose sets of five-word groups have a similarity of 0.8 or more. All
+    groups linked from 0.9 on are found, and most of those below."""
     first = similar_sets(docs, shingle=5, percent=80).where("doc_id = component_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 

@@ -117,15 +117,21 @@ def _elements(docs: DataFrame, sets: DataFrame, wanted: DataFrame, shingle: int)
     return map_batches(docs.join(holders, "doc_id", "left_semi"), each, "set_key long, elements array<long>")
 
 
-def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, sure: int = 90) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over
     links between documents with a Jaccard similarity of ``percent`` or more.
 
+    Signatures are laid out for a similarity of ``sure`` percent: every link
+    from there on is found. With a lower ``percent``, links between the two are
+    found if some partition happens to hold one difference or none, which is
+    likely for sets of some size. Lower values of ``sure`` cost more, as
+    signatures then cover few elements and unlike sets share them.
+
     Texts without words, nulls among them, have an empty set and link with
     nothing. Equal texts always link, also those of rows with equal ids.
     """
     docs = _texts(docs)
-    sets = written(_described(docs, shingle, percent), "shingle-sets")
+    sets = written(_described(docs, shingle, max(percent, sure)), "shingle-sets")
     signed = sets.where("set_key is not null").select("set_key", F.explode("signatures").alias("group"))
     # Signatures of one set alone go first, in an aggregate of small rows.
     shared = signed.groupBy("group").agg(F.min(F.hash("set_key")).alias("a"), F.max(F.hash("set_key")).alias("b")).where("a <> b").select("group")
