@@ -33,7 +33,7 @@ BLOCK, SEGMENT = 256, 1 << 20
 #: Longest code in bits; enough for vocabularies of up to 65,536 ids.
 CODE_BITS = 16
 #: Distinct words that a worker remembers before it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_500_000
 
 _ADJACENT_SPACE = re.compile(r"\s\s")
 _SEGMENT_SCHEMA = "shard int, segment int, start long, doc_ids array<long>, lengths array<long>, offsets array<long>, bits binary"
@@ -42,7 +42,8 @@ _SEGMENT_SCHEMA = "shard int, segment int, start long, doc_ids array<long>, leng
 class _Numbers(dict):
     """Gives each new word the next number and remembers it as new."""
 
-    def __init__(self) -> None:
+    def __init__(self, known: dict[str, int]) -> None:
+        super().__init__(known)
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -54,27 +55,34 @@ class _Numbers(dict):
 class WordTokenizer:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    Such a tokenizer never joins a word with the single space after it, so a
-    text without adjacent white space is the sequence of its words, each with
-    the space before it. Other texts are encoded whole. Strings of special
-    tokens in a text are ordinary text.
+    Such a tokenizer never joins a word with the single space or line break
+    after it. So a text without adjacent white space is the sequence of its
+    words, each with the space before it, and its line breaks. Other texts are
+    encoded whole. Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        (self.line_break,) = self._whole("\n")
         self._forget()
 
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _forget(self) -> None:
-        self.number, self.ids, self.offsets = _Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.number = _Numbers({"": 0, "\n": 1})
+        self.ids, self.offsets = np.array([self.line_break], np.uint32), np.array([0, 0, 1])
 
     def _learn(self) -> None:
+        """Encode the new words, many at a time with line breaks between."""
         new, self.number.new = self.number.new, []
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
+        lines = ["\n".join([*new[at : at + 2000], ""]) for at in range(0, len(new), 2000)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        joined = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = np.flatnonzero(joined == self.line_break)
+        self.ids = np.concatenate([self.ids, np.delete(joined, ends)])
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + ends - np.arange(len(ends))])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -82,15 +90,15 @@ class WordTokenizer:
             self._forget()
         coded: list[np.ndarray | str] = []
         for text in texts:
-            if "\0" in text or _ADJACENT_SPACE.search(text):
+            if "\0" in text or text[:1].isspace() or text[-1:].isspace() or _ADJACENT_SPACE.search(text):
                 coded.append(text)
             else:
-                words = text.replace(" ", "\0 ").split("\0")
+                words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
                 coded.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
         self._learn()
         for codes in coded:
             if isinstance(codes, str):
-                yield np.array(self.tokenizer.encode(codes, add_special_tokens=False).ids, np.uint32)
+                yield self._whole(codes)
                 continue
             first = self.offsets[codes]
             size = self.offsets[codes + 1] - first
@@ -98,16 +106,26 @@ class WordTokenizer:
             yield self.ids[np.repeat(first - ends + size, size) + np.arange(int(ends[-1]))]
 
 
+#: One per tokenizer and Python worker, as workers outlive tasks.
+_TOKENIZERS: dict[int, WordTokenizer] = {}
+
+
+def _tokenizer(tokenizer_json: str) -> WordTokenizer:
+    key = zlib.crc32(tokenizer_json.encode())
+    if key not in _TOKENIZERS:
+        _TOKENIZERS.clear()
+        _TOKENIZERS[key] = WordTokenizer(tokenizer_json)
+    return _TOKENIZERS[key]
+
+
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """doc_id, n_tokens and the compressed ids of each text, ``end_id``
     after each."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     json_text = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    state: dict[str, WordTokenizer] = {}
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = state.get("own") or state.setdefault("own", WordTokenizer(json_text.value))
+        encoder = _tokenizer(json_text.value)
         pack = zstandard.ZstdCompressor(level=3).compress
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
