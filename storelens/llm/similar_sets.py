@@ -35,6 +35,9 @@ PERCENT = 90
 CELLS = 2
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
+#: Elements from which sets have so many signatures that chance meetings don't
+#: matter.
+LARGE = 200
 
 
 def shingle_sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
@@ -134,8 +137,10 @@ def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     sets = written(_described(docs, shingle, max(percent, sure)), "shingle-sets")
     signed = sets.where("set_key is not null").select("set_key", F.explode("signatures").alias("group"))
     # Signatures of one set alone go first, in an aggregate of small rows.
-    shared = signed.groupBy("group").agg(F.min(F.hash("set_key")).alias("a"), F.max(F.hash("set_key")).alias("b")).where("a <> b").select("group")
-    members = written(signed.join(shared, "group").distinct(), "shared-signatures")
+    # Forty bits of a signature tell nearly all apart.
+    start = F.shiftright("group", 24)
+    shared = signed.groupBy(start.alias("start")).agg(F.min(F.hash("set_key")).alias("a"), F.max(F.hash("set_key")).alias("b")).where("a <> b").select("start")
+    members = written(signed.join(shared, start == F.col("start")).select("group", "set_key").distinct(), "shared-signatures")
     common = members.groupBy("group").agg(F.count("*").alias("n"))
     standing = members.join(common, "group").groupBy("set_key").agg(F.sum("n").alias("standing"))
     groups = members.join(standing, "set_key")
@@ -168,8 +173,12 @@ def _compare(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     both = both.withColumn("linked", F.expr(f"100L * (size(elements) - size(more)) >= {percent}L * (size(led) + size(more))"))
     both = both.withColumn("apart", F.expr("size(more) + size(less)"))
     least = F.expr(f"if(linked, apart * {percent} div 200 + 1, greatest(1, apart - size(elements) * {100 - percent} div {percent}))")
-    differs = F.slice(F.concat(F.sort_array("more"), F.sort_array("less")), F.lit(1), F.greatest(F.lit(0), F.col("apart") - least + 1).cast("int"))
-    return both.select("set_key", "leader", "linked", F.size("elements").alias("size"), F.concat(F.sort_array("more"), F.sort_array("less")).alias("differs"), (F.col("apart") - least + 1).cast("int").alias("keys"))
+    # Large sets that have little in common with a leader met it by chance. A
+    # partner of theirs shares dozens of other signatures with them.
+    stray = F.expr(f"size(elements) >= {LARGE} and 3 * apart > size(elements) + size(led)")
+    keys = F.when(stray, 0).otherwise(F.col("apart") - least + 1).cast("int")
+    differs = F.when(keys > 0, F.concat(F.sort_array("more"), F.sort_array("less")))
+    return both.select("set_key", "leader", "linked", F.size("elements").alias("size"), differs.alias("differs"), keys.alias("keys"))
 
 
 def _around_leaders(compared: DataFrame, percent: int) -> DataFrame:
