@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storelens.operators import marts, semantic, staging
-from storelens.sources.tables import read_table
+from storelens.sources.tables import RAW_TABLES, read_table, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -160,7 +160,11 @@ def customer_sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segments_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_segments(spark, folder)
+    """Write the customer segment fact and return the written table."""
+    fact = customer_segments(spark, folder)
+    target = run_dir(spark, "customer-segments", folder)
+    fact.write.parquet(target)
+    return spark.read.schema(fact.schema).parquet(target)
 
 
 # ---------------------------------------------------------------- reports
@@ -362,11 +366,18 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded against source row counts per raw table; each mismatch is
-    logged as a warning."""
+    """Load the five raw tables into a new folder and compare the row counts
+    of what was written with the sources; each mismatch is logged as a
+    warning."""
     from storelens.operators.reports import reconcile, warn_mismatches
 
-    return warn_mismatches(reconcile(spark, folder))
+    target = run_dir(spark, "raw-load", folder)
+    loaded = {}
+    for name in RAW_TABLES:
+        source = read_table(spark, folder, name)
+        source.write.parquet(f"{target}/{name}.parquet")
+        loaded[name] = spark.read.schema(source.schema).parquet(f"{target}/{name}.parquet")
+    return warn_mismatches(reconcile(spark, folder, loaded=loaded))
 
 
 def ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +394,6 @@ def incremental_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
     the sales fact; publishes the final table and the per-batch audit."""
     from storelens.operators.incremental import replay_daily_loads
     from storelens.sources.files import write_table
-    from storelens.sources.tables import run_dir
 
     final, audit = replay_daily_loads(priced_sales(spark, folder))
     out = run_dir(spark, "incremental_sales_merge", folder)
@@ -397,7 +407,6 @@ def customer_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of the customers from the dated extracts."""
     from storelens.operators.history import snapshot_history
     from storelens.sources.files import write_table
-    from storelens.sources.tables import run_dir
 
     out = run_dir(spark, "customer_history_snapshot", folder)
     return write_table(snapshot_history(read_table(spark, folder, "shopper_extracts")), f"{out}/customer_history")

@@ -23,10 +23,6 @@ from storelens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-# At most this many rejects are written to the log per micro-batch; all of
-# them are in the rejects table.
-LOGGED_REJECTS = 20
-
 
 def feed_stream(spark: SparkSession, folder: str, table: str = "feed_messages", max_files_per_trigger: int | None = None) -> DataFrame:
     """Broker records of ``table`` in ``folder`` as a streaming DataFrame.
@@ -110,8 +106,8 @@ def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         with ThreadPoolExecutor(max_workers=len(targets)) as pool:
             for done in [pool.submit(append_new, *t) for t in targets]:
                 done.result()
-        sample = rejects.select(*feeds.RECORD_KEY, "reason").limit(LOGGED_REJECTS).collect()
-        for r in sample:
+        # One partition at a time, so the driver never holds all rejects.
+        for r in rejects.select(*feeds.RECORD_KEY, "reason").toLocalIterator():
             log.warning("rejected record %s/%s/%s: %s", r.topic, r.kafka_partition, r.kafka_offset, r.reason)
     finally:
         parsed.unpersist()
