@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import batch_of, map_batches, read_table, written
 from storelens.llm.components import connected_components
+from storelens.llm.marked import is_marked, marked
 from storelens.llm.words import find_words, mix, run_hashes
 
 SHINGLE = 3
@@ -46,8 +47,14 @@ def shingle_sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
     for words in find_words(column):
         hashes = words.hashes(lower=True)
         groups = run_hashes(hashes, shingle)
-        for a, b in zip(words.bounds[:-1], words.bounds[1:]):
-            yield np.unique(groups[a : b - shingle + 1]) if b - a >= shingle else run_hashes(hashes[a:b], max(1, b - a))
+        for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
+            if b - a < shingle:
+                yield run_hashes(hashes[a:b], max(1, b - a))
+                continue
+            own = np.sort(groups[a : b - shingle + 1])
+            new = np.ones(len(own), bool)
+            np.not_equal(own[1:], own[:-1], out=new[1:])
+            yield own[new]
 
 
 def _bands(size: int, percent: int) -> list[tuple[int, int]]:
@@ -64,7 +71,7 @@ def _bands(size: int, percent: int) -> list[tuple[int, int]]:
 
 def signatures(elements: np.ndarray, percent: int = PERCENT, cells: int = CELLS) -> np.ndarray:
     """The signatures of a set of sorted 64-bit hashes."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements))])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(elements)])
     out = []
     for band, k in _bands(len(elements), percent):
         if not k:
@@ -84,7 +91,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _set_key(elements: np.ndarray) -> int:
-    return int(mix(np.array([mix(elements ^ np.uint64(0x5BF0)).sum(dtype=np.uint64) + np.uint64(len(elements))]))[0].view(np.int64))
+    return int(mix(elements.sum(keepdims=True) + np.uint64(len(elements)))[0].view(np.int64))
 
 
 def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -104,8 +111,15 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
 
 def _elements(docs: DataFrame, sets: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """set_key and elements of the wanted sets, from one document of each."""
-    holders = sets.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    """set_key and elements of the wanted sets, from one document of each.
+    Forty bits of an element tell those of two sets apart."""
+    holders = written(sets.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set-holders")
+    bits = docs.sparkSession.sparkContext.broadcast(marked(holders.where("doc_id is not null"), F.xxhash64("doc_id")))
+
+    def holding(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield batch.filter(pa.array(is_marked(bits.value, batch["place"].to_numpy()))).select(["doc_id", "text"])
+
+    docs = map_batches(docs.withColumn("place", F.xxhash64("doc_id")), holding, "doc_id long, text string")
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 1000):
@@ -114,12 +128,25 @@ def _elements(docs: DataFrame, sets: DataFrame, wanted: DataFrame, shingle: int)
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
             yield batch_of(
                 set_key=pa.array([_set_key(s) if len(s) else None for s in found], pa.int64()),
-                elements=pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64)),
+                elements=pa.ListArray.from_arrays(offsets, (np.concatenate(found) >> np.uint64(24)).view(np.int64)),
             )
 
     return map_batches(docs.join(holders, "doc_id", "left_semi"), each, "set_key long, elements array<long>")
 
 
+def _sharing(sets: DataFrame, starts: DataFrame) -> DataFrame:
+    """group and set_key of signatures that may start with one of ``starts``."""
+    bits = sets.sparkSession.sparkContext.broadcast(marked(starts, F.col("start")))
+
+    def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        groups = batch["signatures"].flatten().to_numpy()
+        keys = np.repeat(batch["set_key"].to_numpy(), np.diff(batch["signatures"].offsets.to_numpy()))
+        found = is_marked(bits.value, groups >> 24)
+        yield batch_of(group=groups[found], set_key=keys[found])
+
+    return map_batches(sets.where("set_key is not null").select("set_key", "signatures"), each, "group long, set_key long")
+
+
 def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, sure: int = 90) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over
     links between documents with a Jaccard similarity of ``percent`` or more.
@@ -140,7 +167,8 @@ def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     # Forty bits of a signature tell nearly all apart.
     start = F.shiftright("group", 24)
     shared = signed.groupBy(start.alias("start")).agg(F.min(F.hash("set_key")).alias("a"), F.max(F.hash("set_key")).alias("b")).where("a <> b").select("start")
-    members = written(signed.join(shared, start == F.col("start")).select("group", "set_key").distinct(), "shared-signatures")
+    shared = written(shared, "signature-starts")
+    members = written(_sharing(sets, shared).join(shared, start == F.col("start")).select("group", "set_key").distinct(), "shared-signatures")
     common = members.groupBy("group").agg(F.count("*").alias("n"))
     standing = members.join(common, "group").groupBy("set_key").agg(F.sum("n").alias("standing"))
     groups = members.join(standing, "set_key")
@@ -177,14 +205,17 @@ def _compare(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     # partner of theirs shares dozens of other signatures with them.
     stray = F.expr(f"size(elements) >= {LARGE} and 3 * apart > size(elements) + size(led)")
     keys = F.when(stray, 0).otherwise(F.col("apart") - least + 1).cast("int")
-    differs = F.when(keys > 0, F.concat(F.sort_array("more"), F.sort_array("less")))
+    # Half of the bits do for the few elements that are left.
+    differs = F.when(keys > 0, F.transform(F.concat(F.sort_array("more"), F.sort_array("less")), lambda e: e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")))
     return both.select("set_key", "leader", "linked", F.size("elements").alias("size"), differs.alias("differs"), keys.alias("keys"))
 
 
 def _around_leaders(compared: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect whatever the leaders leave apart."""
     met = compared.select("leader", "set_key", "linked", F.explode(F.expr("slice(differs, 1, greatest(keys, 0))")).alias("element"))
-    groups = met.groupBy("leader", "element").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked")).where("n > 1 and not all_linked")
+    groups = met.groupBy("leader", "element").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"), F.bit_xor("set_key").alias("members"))
+    # The same sets often meet under many elements; once is enough.
+    groups = groups.where("n > 1 and not all_linked").groupBy("leader", "members", "n").agg(F.min("element").alias("element"))
     # Large groups are dealt to blocks; each pair of blocks is a task's unit.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     open_sets = met.join(groups.select("leader", "element", blocks.alias("blocks")), ["leader", "element"])
