@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import retrieval
 from storelens.operators.chunking import split_text
@@ -127,6 +128,15 @@ def test_approx_search_recall_on_stored_vectors(spark):
         assert r.score == pytest.approx(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)), abs=1e-6)
 
 
+def test_approx_search_recall_in_one_large_namespace(spark):
+    vectors = documents._vectors(spark, data_dir("sf0.1")).withColumn("ns", F.lit("all"))
+    truth, found = (
+        {(r.query_id, r.vec_id) for r in hits.collect()}
+        for hits in (retrieval.similarity_search(vectors, 4), retrieval.approx_search(vectors, 4))
+    )
+    assert len(truth & found) >= 0.9 * len(truth)
+
+
 def test_index_upsert_replaces_a_documents_vectors(spark, tmp_path):
     from storelens.sources.versioned import VersionedTable
 
