@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_part_files(spark: SparkSession, path: str) -> bool:
+    """Whether a write into ``path`` has got as far as visible data files."""
+    fs, pattern = _fs_and_path(spark, f"{path}/part-*")
+    return bool(fs.globStatus(pattern))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -19,15 +19,17 @@ def topic_counts_stream(records: DataFrame) -> DataFrame:
 
 def start_topic_counts(records: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the counts in state and publish each batch's complete result as a
-    new version folder (``out``/batch=N); a retried batch finds its folder
+    new version folder (``out``/batch=N); a retried batch finds its file
     and writes nothing."""
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        from storelens.sources.storage import path_exists
+        from storelens.sources.storage import has_part_files
 
         target = f"{out}/batch={batch_id:010d}"
-        if not path_exists(df.sparkSession, target):
-            df.write.parquet(target)
+        # A few rows in one file, which appears whole or not at all. A crashed
+        # write may have left the folder without it.
+        if not has_part_files(df.sparkSession, target):
+            df.coalesce(1).write.mode("append").parquet(target)
 
     writer = (
         topic_counts_stream(records)

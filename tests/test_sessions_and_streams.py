@@ -90,6 +90,7 @@ def test_topic_counts_keep_state_across_restarts(spark):
         return spark.readStream.schema(schema).parquet(os.path.join(feed, "*"))
 
     out, ck = os.path.join(base, "counts"), os.path.join(base, "ck")
+    os.makedirs(os.path.join(out, f"batch={1:010d}", "_temporary"))  # as a crashed write leaves it
     monitor.start_topic_counts(src(), out, ck).awaitTermination()
     spark.createDataFrame(rows[:1], schema).write.parquet(os.path.join(feed, "b"))
     monitor.start_topic_counts(src(), out, ck).awaitTermination()
