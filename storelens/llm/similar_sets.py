@@ -1,6 +1,9 @@
 """Documents whose sets of word groups are nearly equal, by PartEnum
 signatures.
 
+Most elements of a set that has a close partner occur in some other set too.
+Few sets pass this test, so the others get no signatures.
+
 Sets are dealt to bands by size. In a band, two sets above the similarity
 bound differ in at most k elements. The range of element hashes is cut into
 (k + 1) / 2 partitions, so at least one of them holds one difference or none,
@@ -32,8 +35,11 @@ from storelens.llm.words import find_words, mix, run_hashes
 SHINGLE = 3
 #: Least Jaccard similarity of linked sets, in percent.
 PERCENT = 90
-#: Cells per partition, of which each signature leaves one out.
-CELLS = 2
+#: Cells per partition, of which each signature leaves one out. With fewer, a
+#: signature covers few elements, and unlike sets share it.
+CELLS = 4
+#: Ranges of element hashes in which repeated ones are looked for.
+RANGES = 256
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
 #: Elements from which sets have so many signatures that chance meetings don't
@@ -94,13 +100,40 @@ def _set_key(elements: np.ndarray) -> int:
     return int(mix(elements.sum(keepdims=True) + np.uint64(len(elements)))[0].view(np.int64))
 
 
+def _repeated(docs: DataFrame, shingle: int) -> np.ndarray:
+    """A bit map of the elements that several texts hold, by forty bits of
+    each. Others may be marked by chance."""
+
+    def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for at in range(0, batch.num_rows, 2000):
+            elements = np.sort(np.concatenate(list(shingle_sets(batch["text"].slice(at, 2000), shingle))) >> np.uint64(24))
+            # Two of a kind tell as much as more.
+            new = np.ones(len(elements), bool)
+            np.not_equal(elements[2:], elements[:-2], out=new[2:])
+            elements = elements[new]
+            edges = np.searchsorted(elements, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+            low = elements.astype(np.uint32)
+            yield batch_of(part=np.arange(RANGES), elements=pa.array([low[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
+
+    def several(held: pa.Table) -> pa.Table:
+        low = np.sort(np.frombuffer(b"".join(held["elements"].to_pylist()), np.uint32))
+        return pa.table({"element": np.unique(low[1:][low[1:] == low[:-1]]).astype(np.int64) + (held["part"][0].as_py() << 32)})
+
+    parts = map_batches(docs.select("text"), each, "part long, elements binary")
+    return marked(parts.groupBy("part").applyInArrow(several, "element long"), F.col("element"))
+
+
 def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    bits = docs.sparkSession.sparkContext.broadcast(_repeated(docs, shingle))
+
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes, keys, signed = [], [], []
         for elements in shingle_sets(batch["text"], shingle):
             sizes.append(len(elements))
             keys.append(_set_key(elements) if len(elements) else None)
-            signed.append(signatures(elements, percent) if len(elements) else np.zeros(0, np.uint64))
+            # A partner holds at least ``percent`` of the elements.
+            able = len(elements) and 100 * int(is_marked(bits.value, elements >> np.uint64(24)).sum()) >= percent * len(elements)
+            signed.append(signatures(elements, percent) if able else np.zeros(0, np.uint64))
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in signed])]).astype(np.int32)
         yield batch_of(
             doc_id=batch["doc_id"], n_shingles=pa.array(sizes, pa.int64()), set_key=pa.array(keys, pa.int64()),
@@ -147,21 +180,15 @@ def _sharing(sets: DataFrame, starts: DataFrame) -> DataFrame:
     return map_batches(sets.where("set_key is not null").select("set_key", "signatures"), each, "group long, set_key long")
 
 
-def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, sure: int = 90) -> DataFrame:
+def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over
     links between documents with a Jaccard similarity of ``percent`` or more.
 
-    Signatures are laid out for a similarity of ``sure`` percent: every link
-    from there on is found. With a lower ``percent``, links between the two are
-    found if some partition happens to hold one difference or none, which is
-    likely for sets of some size. Lower values of ``sure`` cost more, as
-    signatures then cover few elements and unlike sets share them.
-
     Texts without words, nulls among them, have an empty set and link with
     nothing. Equal texts always link, also those of rows with equal ids.
     """
     docs = _texts(docs)
-    sets = written(_described(docs, shingle, max(percent, sure)), "shingle-sets")
+    sets = written(_described(docs, shingle, percent), "shingle-sets")
     signed = sets.where("set_key is not null").select("set_key", F.explode("signatures").alias("group"))
     # Signatures of one set alone go first, in an aggregate of small rows.
     # Forty bits of a signature tell nearly all apart.
