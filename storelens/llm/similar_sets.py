@@ -42,9 +42,6 @@ CELLS = 4
 RANGES = 256
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
-#: Elements from which sets have so many signatures that chance meetings don't
-#: matter.
-LARGE = 200
 
 
 def shingle_sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
@@ -228,12 +225,9 @@ def _compare(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     both = both.withColumn("linked", F.expr(f"100L * (size(elements) - size(more)) >= {percent}L * (size(led) + size(more))"))
     both = both.withColumn("apart", F.expr("size(more) + size(less)"))
     least = F.expr(f"if(linked, apart * {percent} div 200 + 1, greatest(1, apart - size(elements) * {100 - percent} div {percent}))")
-    # Large sets that have little in common with a leader met it by chance. A
-    # partner of theirs shares dozens of other signatures with them.
-    stray = F.expr(f"size(elements) >= {LARGE} and 3 * apart > size(elements) + size(led)")
-    keys = F.when(stray, 0).otherwise(F.col("apart") - least + 1).cast("int")
+    keys = (F.col("apart") - least + 1).cast("int")
     # Half of the bits do for the few elements that are left.
-    differs = F.when(keys > 0, F.transform(F.concat(F.sort_array("more"), F.sort_array("less")), lambda e: e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")))
+    differs = F.transform(F.concat(F.sort_array("more"), F.sort_array("less")), lambda e: e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
     return both.select("set_key", "leader", "linked", F.size("elements").alias("size"), differs.alias("differs"), keys.alias("keys"))
 
 
