@@ -1,11 +1,9 @@
-"""Benchmark items inside documents, found by random-walk embedding.
-
-The walk of Chakraborty, Goldenberg and Koucky copies a sequence of words with
-random repetitions that depend on the words. After an insertion or deletion two
-walks soon run in step again, so a small edit distance becomes a small Hamming
-distance. Bit-sampling buckets on some steps of the walk then find windows of a
-document that may hold an item; several walks and window starts bring recall
-near one. Each candidate window, as long as the item and its allowed edits, is
+"""Benchmark items inside documents, found by their pieces.
+
+An item is cut into one piece more than it may have edits. Each edit changes one
+piece at most, so wherever a document holds the item, it holds some piece word
+for word. Every run of words in a document is looked up among the pieces. Each
+window that this leads to, as long as the item and its allowed edits, is
 verified by exact edit distance.
 """
 
@@ -20,38 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.common import batch_of, map_batches, read_table
-from storelens.llm.words import find_words, mix
+from storelens.llm.words import find_words, run_hashes
 
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.2
-#: Shortest item in words; shorter ones turn up by chance.
-LEAST_WORDS = 8
-#: Walks, steps of a walk, and how many of them make a key.
-WALKS, STEPS, SAMPLED = 3, 12, 5
-#: Words between the windows of a document. Items have one at every word.
-STRIDE = 3
+#: Words from which an item may have edits. A shorter one with a word changed is
+#: another text, so it counts word for word only.
+EDITED_WORDS = 8
+#: Most words of a piece that are looked up.
+PIECE = 8
 #: Bytes of item text sent to the executors at a time.
 ITEM_BYTES = 16 << 20
 
 
-def _walks(seed: int = 5) -> list[tuple[np.uint64, np.ndarray]]:
-    rng = np.random.default_rng(seed)
-    return [(np.uint64(rng.integers(1, 1 << 62)), np.sort(rng.choice(STEPS, SAMPLED, replace=False))) for _ in range(WALKS)]
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, walk: tuple[np.uint64, np.ndarray]) -> np.ndarray:
-    """Bucket key of the walk from each start. ``words`` goes on for at least
-    ``STEPS`` values after the last start."""
-    seed, sampled = walk
-    coins = mix(words ^ seed)
-    at, key = starts.copy(), np.zeros(len(starts), np.uint64)
-    for step in range(int(sampled[-1]) + 1):
-        if step in sampled:
-            key = key * np.uint64(0x9E3779B97F4A7C15) + words[at]
-        at += (coins[at] >> np.uint64(step) & np.uint64(1)).astype(np.int64)
-    return mix(key)
-
-
 def best_window(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits between ``item`` and any run of ``text``, with the
     run's start and end."""
@@ -70,42 +49,44 @@ def best_window(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class ItemIndex:
-    """Items by the keys of their windows."""
+    """Items by the hashes of their pieces."""
 
-    def __init__(self, item_ids: list[int], texts: list[str | None]):
-        self.item_ids, self.items, starts = [], [], []
+    def __init__(self, item_ids: list[int], texts: list[str | None], edits: float = EDITS):
+        self.item_ids, self.items, self.allowed = [], [], []
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
         for words in find_words(pa.array(texts, pa.string())):
             hashes = words.hashes(lower=True, bare=True)
-            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-                if b - a >= LEAST_WORDS:
-                    self.item_ids.append(item_ids[words.first + i])
-                    self.items.append(hashes[a:b])
-        self.walks, self.keys, self.owner, self.offset = _walks(), [], [], []
-        for walk in self.walks:
-            keys, owner, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for i, item in enumerate(self.items):
-                # A window near the end would read on beyond the item.
-                starts = np.arange(max(1, len(item) - STEPS // 2))
-                keys.append(walk_keys(np.append(item, np.zeros(STEPS, np.uint64)), starts, walk))
-                owner.append(np.full(len(starts), i))
-                offset.append(starts)
-            keys, owner, offset = map(np.concatenate, (keys, owner, offset))
-            order = np.argsort(keys, kind="stable")
-            self.keys.append(keys[order]), self.owner.append(owner[order]), self.offset.append(offset[order])
-        self.maybe = np.zeros((len(self.walks), 1 << 20), bool)
-        for seen, keys in zip(self.maybe, self.keys):
-            seen[keys >> np.uint64(44)] = True
-
-    def candidates(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Rows of item and the word at which it would start, each once."""
-        padded, found = np.append(hashes, np.zeros(STEPS, np.uint64)), []
-        for walk, seen, keys, owner, offset in zip(self.walks, self.maybe, self.keys, self.owner, self.offset):
-            own = walk_keys(padded, starts, walk)
-            near = np.flatnonzero(seen[own >> np.uint64(44)])
+            for i, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
+                if a == b:
+                    continue
+                allowed = min(int(edits * (b - a)), b - a - 1) if b - a >= EDITED_WORDS else 0
+                edges = [(b - a) * n // (allowed + 1) for n in range(allowed + 2)]
+                for start, end in zip(edges[:-1], edges[1:]):
+                    length = min(end - start, PIECE)
+                    key = int(run_hashes(hashes[a + start : a + start + length], length)[0])
+                    pieces.setdefault(length, []).append((key, len(self.items), start))
+                self.item_ids.append(item_ids[words.first + i])
+                self.items.append(hashes[a:b])
+                self.allowed.append(allowed)
+        self.pieces = []
+        for length, rows in pieces.items():
+            keys, owner, offset = zip(*sorted(rows))
+            keys = np.array(keys, np.uint64)
+            maybe = np.zeros(1 << 20, bool)
+            maybe[keys >> np.uint64(44)] = True
+            self.pieces.append((length, maybe, keys, np.array(owner), np.array(offset)))
+
+    def candidates(self, hashes: np.ndarray) -> np.ndarray:
+        """Rows of a word, an item with a piece that starts there, and the
+        piece's place in the item, by word."""
+        found = [np.zeros((0, 3), np.int64)]
+        for length, maybe, keys, owner, offset in self.pieces:
+            own = run_hashes(hashes, length)
+            near = np.flatnonzero(maybe[own >> np.uint64(44)])
             low, high = np.searchsorted(keys, own[near]), np.searchsorted(keys, own[near], "right")
             count = high - low
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
-            found.append(np.stack([np.repeat(starts[near], count), owner[entry], offset[entry]], 1))
+            found.append(np.stack([np.repeat(near, count), owner[entry], offset[entry]], 1))
         return np.unique(np.concatenate(found), axis=0)
 
 
@@ -115,8 +96,9 @@ def find_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataF
     marks after words don't count.
 
     Nulls count as empty texts. Repeated rows give repeated results. Items of
-    fewer than ``LEAST_WORDS`` words are not looked for. A benchmark beyond
-    ``ITEM_BYTES`` is worked off in parts, one pass over the documents each.
+    fewer than ``EDITED_WORDS`` words are found word for word only, those
+    without words never. A benchmark beyond ``ITEM_BYTES`` is worked off in
+    parts, one pass over the documents each.
     """
     items = items.select(F.col("item_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -131,19 +113,17 @@ def _find(docs: DataFrame, items: DataFrame, edits: float) -> DataFrame:
     state: dict[str, ItemIndex] = {}
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        index = state.get("own") or state.setdefault("own", ItemIndex(*shared.value))
+        index = state.get("own") or state.setdefault("own", ItemIndex(*shared.value, edits))
         ids, found = batch["doc_id"].to_pylist(), []
         for words in find_words(batch["text"]):
             hashes = words.hashes(lower=True, bare=True)
-            first = np.repeat(words.bounds[:-1], np.diff(words.bounds))
-            starts = np.flatnonzero((np.arange(len(hashes)) - first) % STRIDE == 0)
             ends: dict[tuple[int, int], int] = {}
-            for start, item, offset in index.candidates(hashes, starts).tolist():
+            for start, item, offset in index.candidates(hashes).tolist():
                 text = int(np.searchsorted(words.bounds, start, "right")) - 1
                 if start < ends.get((text, item), 0):
                     continue  # lies in the last window found
                 wanted, low, high = index.items[item], words.bounds[text], words.bounds[text + 1]
-                allowed = int(edits * len(wanted))
+                allowed = index.allowed[item]
                 a, b = max(low, start - offset - allowed), min(high, start - offset + len(wanted) + allowed)
                 if np.isin(wanted, hashes[a:b]).sum() < len(wanted) - allowed:
                     continue
