@@ -8,6 +8,8 @@ expected words match the target share of every source, language and topic.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from storelens.llm.common import read_table
 from storelens.llm.topics import assign_topics
 
 TRAITS = ("source", "lang", "topic")
-#: Values of a trait with a target of their own; rarer ones share one.
-VALUES = 100
+#: Stands for nulls, and for values that given targets don't name.
 OTHER = "other"
+#: Most combinations that are sent to every task.
+SENT = 100_000
 
 
 def flattened(words: np.ndarray, power: float = 0.8) -> np.ndarray:
@@ -26,20 +29,19 @@ def flattened(words: np.ndarray, power: float = 0.8) -> np.ndarray:
     return raised / max(raised.sum(), 1e-300)
 
 
-def rake(words: np.ndarray, targets: list[np.ndarray], share: float, rounds: int = 500) -> np.ndarray:
-    """Inclusion probability per cell of ``words``, an array with an axis per
-    trait, so that ``share`` of all words is expected in the sample and each
-    axis keeps its target shares. Probabilities stop at 1, where the targets
-    ask for more than there is."""
-    chance = np.full(words.shape, share, float)
+def rake(words: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], share: float, rounds: int = 500) -> np.ndarray:
+    """Inclusion probability per combination, so that ``share`` of all words is
+    expected in the sample and each trait keeps its target shares. ``groups``
+    has the number of each combination's value, per trait. Probabilities stop
+    at 1, where the targets ask for more than there is."""
+    chance = np.full(len(words), share, float)
     budget = words.sum() * share
     for _ in range(rounds):
-        before = chance.copy()
-        for axis, target in enumerate(targets):
-            rest = tuple(i for i in range(words.ndim) if i != axis)
-            now = (words * chance).sum(rest)
+        before = chance
+        for group, target in zip(groups, targets):
+            now = np.bincount(group, words * chance, len(target))
             factor = np.where(now > 0, target * budget / np.maximum(now, 1e-300), 1)
-            chance = np.minimum(1, chance * np.expand_dims(factor, rest))
+            chance = np.minimum(1, chance * factor[group])
         if np.abs(chance - before).max(initial=0) < 1e-9:
             break
     return chance
@@ -49,31 +51,28 @@ def mix_sources(docs: DataFrame, share: float = 0.5, targets: dict[str, dict[str
     """doc_id, source, lang, topic, n_words, ``probability`` and ``sampled``
     for each document.
 
-    ``targets`` gives shares per value of a trait; traits without any get
-    ``flattened`` ones. Values beyond the ``VALUES`` largest, nulls among them,
-    count as "other", so the table of combinations is bounded. Whether a
+    ``targets`` gives shares per value of a trait; values that it doesn't name
+    count together as "other". Traits without any get ``flattened`` ones, for
+    each value of its own. Nulls count as "other". The combinations that occur
+    are raked in the driver's memory, at some dozens of bytes each. Whether a
     document is sampled depends on its id and the seed alone.
     """
     rows = assign_topics(docs, keep=("source", "lang"))
-    totals = {t: rows.groupBy(t).agg(F.sum("n_words").alias("n")).where(F.col(t).isNotNull()).orderBy(F.desc("n"), t).limit(VALUES).toPandas()[t].tolist() for t in TRAITS}
-    pooled = rows.select("*", *(F.when(F.col(t).isin(totals[t]), F.col(t)).otherwise(OTHER).alias(f"{t}_group") for t in TRAITS))
     groups = [f"{t}_group" for t in TRAITS]
-    cells = pooled.groupBy(*groups).agg(F.sum("n_words").alias("n")).toPandas()
-    values = [sorted(cells[g].unique()) for g in groups]
-    at = tuple(cells[g].map({v: i for i, v in enumerate(own)}).to_numpy(int) for g, own in zip(groups, values))
-    words = np.zeros([len(v) for v in values])
-    words[at] = cells["n"]
-    wanted = []
-    for axis, trait in enumerate(TRAITS):
-        marginal = words.sum(tuple(i for i in range(3) if i != axis))
-        own = (targets or {}).get(trait)
-        target = np.array([own.get(v, 0.0) for v in values[axis]]) * (marginal > 0) if own else flattened(marginal)
-        wanted.append(target / max(target.sum(), 1e-300))
-    cells["probability"] = rake(words, wanted, share)[at]
-    spark = docs.sparkSession
-    chances = spark.createDataFrame(cells[[*groups, "probability"]], ", ".join(f"{g} string" for g in groups) + ", probability double")
-    # The cells number VALUES + 1 per trait at most, whatever the input.
-    found = pooled.join(F.broadcast(chances), groups)
+    rows = rows.select("*", *(F.coalesce(t, F.lit(OTHER)).alias(g) for t, g in zip(TRAITS, groups)))
+    cells = rows.groupBy(*groups).agg(F.sum("n_words").cast("double").alias("n")).orderBy(*groups).toArrow().combine_chunks()
+    words, numbers, wanted = cells["n"].to_numpy(), [], []
+    for trait, group in zip(TRAITS, groups):
+        own, values = (targets or {}).get(trait), cells[group]
+        if own:
+            values = pc.if_else(pc.is_in(values, pa.array(list(own), pa.string())), values, OTHER)
+        values = pc.dictionary_encode(values).combine_chunks()
+        number, names = values.indices.to_numpy(), values.dictionary.to_pylist()
+        marginal = np.bincount(number, words, len(names))
+        target = np.array([own.get(v, 0.0) for v in names]) * (marginal > 0) if own else flattened(marginal)
+        numbers.append(number), wanted.append(target / max(target.sum(), 1e-300))
+    chances = docs.sparkSession.createDataFrame(cells.select(groups).append_column("probability", pa.array(rake(words, numbers, wanted, share))))
+    found = rows.join(F.broadcast(chances) if len(words) <= SENT else chances, groups)
     drawn = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return found.select("doc_id", *TRAITS, "n_words", "probability", (drawn < F.col("probability")).alias("sampled"))
 
