@@ -13,8 +13,8 @@ from storelens.llm.common import batch_of, map_batches, written
 from storelens.llm.words import find_words
 
 PROFILE = 64
-#: Most profiles of a fit, about.
-MOST_FITTED = 20_000
+#: Profiles from which the first centres are taken, about.
+FIRST = 20_000
 
 
 def _kept(batch: pa.RecordBatch, keep: tuple[str, ...]) -> dict[str, pa.Array]:
@@ -53,16 +53,37 @@ def _centres(profiles: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     return centres
 
 
-def assign_topics(docs: DataFrame, keep: tuple[str, ...] = (), k: int = 8, most: int = MOST_FITTED) -> DataFrame:
+def _fitted(profiles: DataFrame, centres: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """The centres after Lloyd steps over all profiles, until they stay."""
+    for _ in range(rounds):
+
+        def sums(batch: pa.RecordBatch, centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            own = batch["profile"].flatten().to_numpy().reshape(-1, PROFILE)
+            near = (own @ centres.T).argmax(1)
+            total = (near == np.arange(len(centres))[:, None]).astype(np.float64) @ own
+            yield batch_of(total=pa.array([total.ravel()], pa.list_(pa.float64())))
+
+        rows = map_batches(profiles.select("profile"), sums, "total array<double>").toArrow()["total"]
+        total = rows.combine_chunks().flatten().to_numpy().reshape(-1, *centres.shape).sum(0)
+        length = np.linalg.norm(total, axis=1, keepdims=True)
+        new = np.where(length > 0, total / np.maximum(length, 1e-9), centres).astype(np.float32)
+        moved, centres = np.abs(new - centres).max(), new
+        if moved < 1e-5:
+            break
+    return centres
+
+
+def assign_topics(docs: DataFrame, keep: tuple[str, ...] = (), k: int = 8, first: int = FIRST) -> DataFrame:
     """doc_id, the text columns ``keep``, n_words and ``topic``: "topic0" to one less than ``k``, or null
-    for texts without words. The centres come from a sample by id hash of
-    about ``most`` documents; every document gets its nearest one."""
+    for texts without words. Every document counts for the centres and gets its
+    nearest one; only where they start comes from a sample by id hash of about
+    ``first`` documents."""
     profiles = written(word_profiles(docs, keep), "word-profiles")
     filled = profiles.where("n_words > 0")
-    share = min(1.0, most / max(filled.count(), 1))
+    share = min(1.0, first / max(filled.count(), 1))
     sample = filled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)).orderBy(F.xxhash64("doc_id")).select("profile").toArrow()["profile"]
     fitted = sample.combine_chunks().flatten().to_numpy().reshape(-1, PROFILE) if len(sample) else np.zeros((0, PROFILE), np.float32)
-    centres = _centres(fitted, k) if len(fitted) else np.zeros((1, PROFILE), np.float32)
+    centres = _fitted(filled, _centres(fitted, k)) if len(fitted) else np.zeros((1, PROFILE), np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(centres)
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
