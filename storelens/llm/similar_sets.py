@@ -15,7 +15,8 @@ one leader, the set whose signatures are the most common ones, which connects
 most of a group of near copies. Two sets that are close to each other, but not
 both to the leader, must differ from it in some of the same elements. They
 meet under such an element and are compared by their few differences from the
-leader, in blocks of bounded size.
+leader, in blocks of bounded size. Around a leader of few sets, all are compared
+at once.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ CELLS = 4
 RANGES = 256
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
+#: Sets times differences up to which all sets around a leader are one block.
+ROOM = 1 << 24
 
 
 def shingle_sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
@@ -233,7 +236,11 @@ def _compare(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
 
 def _around_leaders(compared: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect whatever the leaders leave apart."""
-    met = compared.select("leader", "set_key", "linked", F.explode(F.expr("slice(differs, 1, greatest(keys, 0))")).alias("element"))
+    around = compared.groupBy("leader").agg(F.count("*").alias("n"), F.sum(F.size("differs")).alias("apart"), F.min("linked").alias("all_linked"))
+    around = around.where("n > 1 and not all_linked").select("leader", F.expr(f"n <= {BLOCK} and n * apart <= {ROOM}").alias("few"))
+    around = written(around, "set-leaders")
+    whole = compared.join(around.where("few"), "leader").select(F.xxhash64("leader").alias("unit"), "set_key", "size", "differs")
+    met = compared.join(around.where("not few"), "leader").select("leader", "set_key", "linked", F.explode(F.expr("slice(differs, 1, greatest(keys, 0))")).alias("element"))
     groups = met.groupBy("leader", "element").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"), F.bit_xor("set_key").alias("members"))
     # The same sets often meet under many elements; once is enough.
     groups = groups.where("n > 1 and not all_linked").groupBy("leader", "members", "n").agg(F.min("element").alias("element"))
@@ -252,7 +259,7 @@ def _around_leaders(compared: DataFrame, percent: int) -> DataFrame:
             moved = part != np.arange(len(part))
             yield batch_of(a=keys[moved], b=keys[part[moved]])
 
-    return rows.select("unit", "set_key", "size", "differs").repartition("unit").sortWithinPartitions("unit").mapInArrow(each, "a long, b long")
+    return rows.select("unit", "set_key", "size", "differs").unionByName(whole).repartition("unit").sortWithinPartitions("unit").mapInArrow(each, "a long, b long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
