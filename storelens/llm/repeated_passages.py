@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by relative factoring.
+"""Removal of passages that repeat across documents, by anchored blocks.
 
 A passage is a window of consecutive words. Every window has one anchor, its
 smallest hashed word group, and windows with the same words have the same
@@ -6,10 +6,9 @@ anchor at the same place. The words around an anchor whose windows all share
 it form a reference block. The index of blocks holds the first document of
 each one.
 
-A document is factored against the index: a block of its own that an earlier
-document holds whole becomes a duplicate span at once. What is left are the
-boundaries of factors, where blocks around one anchor differ. Only their
-windows are compared one by one. Groups of thousands of copies so meet as one
+A document's blocks are looked up in the index: one that an earlier document
+holds whole becomes a duplicate span at once. What is left are the ends of
+shared passages, where blocks around one anchor differ. Only their windows are compared one by one. Groups of thousands of copies so meet as one
 row per block, never as pairs.
 """
 
@@ -105,10 +104,10 @@ def _spans(keyed: DataFrame, window: int, anchor: int) -> DataFrame:
     # Anchors with several blocks: their windows may match where blocks don't.
     several = index.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("differs"))
     index = index.join(several, "anchor", "left").where("last > first or differs")
-    factors = blocks.join(index, ["anchor", "block"])
-    whole = factors.where("doc_id > first").select("doc_id", "text_key", "start", F.expr(f"start + windows - 1 + {window}").alias("end"))
+    found = blocks.join(index, ["anchor", "block"])
+    whole = found.where("doc_id > first").select("doc_id", "text_key", "start", F.expr(f"start + windows - 1 + {window}").alias("end"))
     # The first document with a block stands for all later ones.
-    left = factors.where("doc_id = first and differs").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("open"))
+    left = found.where("doc_id = first and differs").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("open"))
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
