@@ -31,6 +31,7 @@ def _texts() -> list[str | None]:
             at = rng.randrange(len(word))
             word = word[:at] + rng.choice(["", "a", "éb"]) + word[at + rng.randrange(2) :]
         words += [word.upper()] * 5
+    words += ["bananen"] * 160 + ["bananem"] * 30 + ["banamem"] * 6
     rng.shuffle(words)
     return [None, "", " 12 ", "a" * 50_000, *(" ".join(words[i : i + 40]) + "_x" for i in range(0, len(words), 40))]
 
