@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import parse_mdy
 from storelens.operators import marts, profiling, quality, staging
 from storelens.plans import sales
-from storelens.sources.files import export_json, write_table
-from storelens.sources.tables import read_table, run_dir
+from storelens.sources.files import discover_csv, export_json, write_table
+from storelens.sources.tables import read_table, run_dir, table_path
 
 log = logging.getLogger(__name__)
 
@@ -127,3 +127,20 @@ def describe_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_histogram(spark: SparkSession, folder: str, bins: int = 200) -> DataFrame:
     return profiling.histogram(sales.sales_fact(spark, folder), "net_sales_amount", bins)
+
+
+def load_csv_folder(spark: SparkSession, folder: str, out: str | None = None) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write a table for each CSV file of ``folder``, named after the file.
+
+    Returns the written tables by name and the errors of unreadable files, which
+    are left out. A value that doesn't fit its declared type stops the load. The
+    segment file is also published as ``segment_assignments``, the seed that the
+    segment fact reads; tables lie in ``out`` (by default a new folder) as the
+    jobs expect them.
+    """
+    out = out or run_dir(spark, "csv_folder", folder)
+    found, errors = discover_csv(spark, folder)
+    tables = {name: write_table(rows, table_path(out, name)) for name, rows in found.items()}
+    if "customer_segments" in tables:
+        tables["segment_assignments"] = write_table(tables["customer_segments"], table_path(out, "segment_assignments"))
+    return tables, errors

@@ -29,3 +29,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, hidden ones left out."""
+    fs, hpath = _fs_and_path(spark, path)
+    names = (s.getPath().getName() for s in fs.listStatus(hpath))
+    return sorted(n for n in names if not n.startswith((".", "_")))

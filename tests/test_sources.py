@@ -14,7 +14,7 @@ from storelens.sources import files
 def test_load_csv_trims_quotes_and_keeps_ragged_rows(spark, tmp_path):
     path = tmp_path / "seed.csv"
     path.write_text('customer_id,segment_id,segment_name\n 1 , 0 ,"Big Spenders"\n2,4\n3,1,"At-Risk (Lapsing)"\n')
-    rows = [tuple(r) for r in files.load_segment_seed(spark, str(path)).orderBy("customer_id").collect()]
+    rows = [tuple(r) for r in files.load_csv(spark, str(path), files.FILE_COLUMNS["customer_segments"]).orderBy("customer_id").collect()]
     assert rows == [(1, 0, "Big Spenders"), (2, 4, None), (3, 1, "At-Risk (Lapsing)")]
 
 
