@@ -7,7 +7,9 @@ streaming one, so the landing jobs in ``storelens.streaming`` reuse them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -15,6 +17,9 @@ from storelens.functions.dates import day_of_week0, iso_ntz, iso_zulu_ntz, minut
 from storelens.functions.labels import headline_length, mentions_any, source_category, volatility
 from storelens.operators.ordering import bucketed_lag
 from storelens.session import cut_lineage
+from storelens.sources.lasting import LastingTable, part_name, upsert
+
+log = logging.getLogger(__name__)
 
 TICK_TOPIC = "bitcoin"
 NEWS_TOPIC = "news"
@@ -200,11 +205,15 @@ def run_marks(landed: DataFrame, valid: Column, day: Column, ts: str = "event_ti
     )
     w_all = Window.orderBy("run_day")
     before = w_all.rowsBetween(Window.unboundedPreceding, -1)
+    # If no row of the first filling run has an event time, the mark stays
+    # NULL and nothing later passes it.
+    filling = F.first(F.when(F.col("_nvalid") > 0, F.struct("_vmax")), ignorenulls=True)
+    everything = w_all.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return per_day.select(
         "run_day",
         (F.row_number().over(w_all) - 1).alias("run_index"),
         F.coalesce(F.sum("_nvalid").over(before), F.lit(0)).__eq__(0).alias("is_first"),
-        F.max("_vmax").over(before).alias("mark"),
+        F.when(filling.over(everything)["_vmax"].isNotNull(), F.max("_vmax").over(before)).alias("mark"),
     )
 
 
@@ -299,34 +308,33 @@ def refresh_ticks(landed_ticks: DataFrame, day: Column) -> tuple[DataFrame, Data
 # ------------------------------------------------------------------ one run
 
 
-def refresh_run(target, landed: DataFrame, run_day, kind: str) -> dict:
-    """Apply one run of the hourly refresh to a stored enriched table.
+def refreshed_target(spark: SparkSession, path: str, kind: str) -> LastingTable:
+    """The enriched table of ``ticks`` or ``news``, by month of event."""
+    return LastingTable(spark, path, part_name(F.date_format("price_date" if kind == "ticks" else "news_date", "yyyy-MM")))
+
+
+def refresh_run(target: LastingTable, landed: DataFrame, run_day, kind: str) -> dict:
+    """Apply one run of the refresh to the stored table of ``kind`` (``ticks``
+    or ``news``).
 
-    ``target`` is a ``VersionedTable``; ``kind`` is ``ticks`` or ``news``.
     The run sees the landed rows that arrived on or before ``run_day``; while
     the target is empty it takes all of them, afterwards those above the
     target's latest event time. Ticks get the previous price of the run
-    before invalid rows are dropped. The enriched rows are upserted by id
-    into a new version tagged with the run day, so a retried run changes
-    nothing; an increment whose columns differ from the target's is refused.
-    Returns the run's mark and its taken and skipped counts.
+    before invalid rows are dropped. The enriched rows are upserted by id into
+    their months. A run without new arrivals changes nothing; an increment whose
+    columns differ from the target's is refused. Returns the run's mark and its
+    taken and skipped counts.
     """
-    from storelens.sources.versioned import require_same_columns, upsert
-
-    tag = str(run_day)
-    if target.has_tag(kind, tag):
-        return {"run_day": run_day, "applied": False}
-    current = target.read_part(kind)
     arrived = F.to_date("broker_ts")
-    avail = landed.where(arrived <= F.lit(run_day))
-    empty = current is None or current.limit(1).count() == 0
+    avail, seen = landed.where(arrived <= F.lit(run_day)), target.mark()
+    is_new = F.lit(True) if seen is None else F.col("broker_ts") > F.lit(seen).cast("timestamp_ntz")
+    latest, arrivals = avail.where(is_new).agg(F.max("broker_ts"), F.count("*")).first()
+    if not arrivals:
+        return {"run_day": run_day, "applied": False}
+    current = target.read()
+    empty = current is None or current.isEmpty()
     mark = None if empty else current.agg(F.max("event_timestamp")).first()[0]
-    if empty:
-        new = avail
-    elif mark is None:
-        new = avail.where(F.lit(False))
-    else:
-        new = avail.where(F.col("event_timestamp") > F.lit(mark))
+    new = avail if empty else avail.where(F.coalesce(F.col("event_timestamp") > F.lit(mark).cast("timestamp_ntz"), F.lit(False)))
     if kind == "ticks":
         order = [F.col("event_timestamp").isNull(), F.col("event_timestamp"), F.col("kafka_partition"), F.col("kafka_offset")]
         bucket = F.coalesce(F.date_trunc("minute", F.col("event_timestamp")), F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
@@ -334,9 +342,23 @@ def refresh_run(target, landed: DataFrame, run_day, kind: str) -> dict:
         enriched = enrich_ticks(lagged).withColumn("is_valid_record", tick_is_valid()).where("is_valid_record")
     else:
         enriched = enrich_news(new).withColumn("is_valid_record", news_is_valid()).where("is_valid_record")
-    if current is not None:
-        require_same_columns(current, enriched)
-    counts = avail.where(arrived == F.lit(run_day)).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    taken_today = new.where(arrived == F.lit(run_day)).count()
-    target.write_part(upsert(current, enriched, ["id"]), kind, tag=tag)
-    return {"run_day": run_day, "applied": True, "mark": mark, "taken": taken_today, "skipped": counts - taken_today}
+    taken = new.where(is_new).count()
+    months = target.parts_of(enriched)
+    target.publish(upsert(target.read(months), enriched, ["id"]), latest, months)
+    return {"run_day": run_day, "applied": True, "mark": mark, "taken": taken, "skipped": arrivals - taken}
+
+
+def refresh(target: LastingTable, landed: DataFrame, kind: str) -> DataFrame:
+    """Bring the stored table of ``kind`` up to date with the landed rows and
+    return it. The first run replays all days at once; a later one applies each
+    day with new arrivals."""
+    seen, day = target.mark(), F.to_date("broker_ts")
+    if seen is None:
+        table, audit = (refresh_ticks if kind == "ticks" else refresh_news)(landed, day)
+        skipped = audit.agg(F.sum("skipped_rows")).first()[0]
+        log.info("%s rows were skipped as late", skipped)
+        target.publish(table, landed.agg(F.max("broker_ts")).first()[0])
+    else:
+        for (due,) in sorted(landed.where(F.col("broker_ts") > F.lit(seen).cast("timestamp_ntz")).select(day).distinct().collect()):
+            refresh_run(target, landed, due, kind)
+    return target.read()

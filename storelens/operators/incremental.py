@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storelens.sources.versioned import VersionedTable, require_same_columns, upsert
+from storelens.sources.lasting import LastingTable, part_name, upsert
 
 log = logging.getLogger(__name__)
 
@@ -97,28 +97,32 @@ def replay_daily_loads(priced: DataFrame, batch: Column | None = None) -> tuple[
     return final.select(*MERGED_COLUMNS), audit
 
 
-def apply_batch(target: VersionedTable, batch: DataFrame, batch_id: str, part: str = "fct_sales") -> dict:
+def sales_target(spark: SparkSession, path: str) -> LastingTable:
+    """The merged fact, by month of sale."""
+    return LastingTable(spark, path, part_name(F.date_format("transaction_date", "yyyy-MM")))
+
+
+def apply_batch(target: LastingTable, batch: DataFrame) -> dict:
     """Apply one batch of priced lines to the stored target.
 
-    A batch already applied (same ``batch_id``) changes nothing. The merged
-    table is written as a new version, published only when complete, so a
-    failed run leaves the previous version in place. Returns the run's mark
-    and its kept and skipped line counts.
+    Lines that arrived no later than those of the last run are left out, so a
+    retried batch changes nothing and a second batch of one day adds its new
+    lines. Only the months that gain or lose lines are written. Returns the
+    run's mark and its kept and skipped line counts.
     """
-    if target.has_tag(part, batch_id):
-        return {"batch_id": batch_id, "applied": False}
-    current = target.read_part(part)
-    rows = batch.select(*MERGED_COLUMNS)
+    seen = target.mark()
+    if seen is not None:
+        batch = batch.where(F.col("ingested_at") > F.lit(seen).cast("timestamp_ntz"))
+    arrived, n = batch.agg(F.max("ingested_at"), F.count("*")).first()
+    if not n:
+        return {"applied": False, "mark": None, "kept": 0, "skipped": 0}
+    current = target.read()
+    kept, mark = newer_than_target(batch.select(*MERGED_COLUMNS), current, "transaction_date")
+    kept_n = kept.count()
+    if n > kept_n:
+        log.info("%d lines at or before the mark %s were skipped", n - kept_n, mark)
+    touched = target.parts_of(kept)
     if current is not None:
-        require_same_columns(current, rows)
-    kept, mark = newer_than_target(rows, current, "transaction_date")
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("transaction_date") > F.lit(mark)).alias("k") if mark is not None else F.lit(None).alias("k"),
-    ).first()
-    kept_n = counts["n"] if current is None else (counts["k"] or 0)
-    skipped = counts["n"] - kept_n
-    if skipped:
-        log.info("batch %s: %d lines at or before the mark %s were skipped", batch_id, skipped, mark)
-    target.write_part(upsert(current, kept, ["transaction_id"]), part, tag=batch_id)
-    return {"batch_id": batch_id, "applied": True, "mark": mark, "kept": kept_n, "skipped": skipped}
+        touched = sorted({*touched, *target.parts_of(current.join(kept.select("transaction_id").distinct(), "transaction_id", "left_semi"))})
+    target.publish(upsert(target.read(touched), kept, ["transaction_id"]), arrived or seen, touched)
+    return {"applied": True, "mark": mark, "kept": kept_n, "skipped": n - kept_n}

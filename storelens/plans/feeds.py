@@ -11,7 +11,7 @@ from storelens.operators import feeds, quality, semantic
 from storelens.functions.labels import HEADLINE_CLASSES, SOURCE_CLASSES, VOLATILITY_CLASSES
 from storelens.sources.files import write_table
 from storelens.sources.storage import list_dirs
-from storelens.sources.tables import read_table, run_dir, shared_dir
+from storelens.sources.tables import lasting_dir, read_table, run_dir, shared_dir
 from storelens.streaming import landing, monitor, publish
 
 REFRESHED_TICK_COLUMNS = [
@@ -102,21 +102,15 @@ def enriched_news(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def refresh_tick_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the daily tick refresh over the whole feed; publishes the
-    enriched table and the per-run audit (mark, taken and skipped rows)."""
-    table, audit = enriched_ticks(spark, folder)
-    out = run_dir(spark, "refresh_tick_model", folder)
-    write_table(audit, f"{out}/runs")
-    by_month = table.withColumn("price_month", F.date_format("price_date", "yyyy-MM"))
-    return write_table(by_month, f"{out}/stg_bitcoin", partition_by=["price_month"]).select(*REFRESHED_TICK_COLUMNS)
+    """Bring the enriched tick table up to date with the landed ticks."""
+    target = feeds.refreshed_target(spark, lasting_dir(spark, "refresh_tick_model", folder), "ticks")
+    return feeds.refresh(target, landed_ticks(spark, folder), "ticks").select(*REFRESHED_TICK_COLUMNS)
 
 
 def refresh_news_model(spark: SparkSession, folder: str) -> DataFrame:
-    table, audit = enriched_news(spark, folder)
-    out = run_dir(spark, "refresh_news_model", folder)
-    write_table(audit, f"{out}/runs")
-    by_month = table.withColumn("news_month", F.date_format("news_date", "yyyy-MM"))
-    return write_table(by_month, f"{out}/stg_news", partition_by=["news_month"]).select(*REFRESHED_NEWS_COLUMNS)
+    """Bring the enriched news table up to date with the landed news."""
+    target = feeds.refreshed_target(spark, lasting_dir(spark, "refresh_news_model", folder), "news")
+    return feeds.refresh(target, landed_news(spark, folder), "news").select(*REFRESHED_NEWS_COLUMNS)
 
 
 def topic_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storelens.operators import marts, semantic, staging
-from storelens.sources.tables import RAW_TABLES, read_table, run_dir
+from storelens.sources.tables import RAW_TABLES, read_table, lasting_dir, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -390,26 +390,46 @@ def ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the daily loads of the sales file (batches by load day) into
-    the sales fact; publishes the final table and the per-batch audit."""
-    from storelens.operators.incremental import replay_daily_loads
+    """Bring the merged sales fact up to date with the sales file.
+
+    The first run replays all daily loads at once; a later one applies the
+    loads that arrived since, day by day.
+    """
+    from storelens.operators.incremental import apply_batch, replay_daily_loads, sales_target
     from storelens.sources.files import write_table
 
-    final, audit = replay_daily_loads(priced_sales(spark, folder))
-    out = run_dir(spark, "incremental_sales_merge", folder)
-    write_table(audit, f"{out}/batches")
-    skipped = spark.read.parquet(f"{out}/batches").agg(F.sum("skipped_lines")).first()[0]
-    log.info("daily loads skipped %s late lines in total", skipped)
-    return write_table(final, f"{out}/fct_sales")
+    target = sales_target(spark, lasting_dir(spark, "incremental_sales_merge", folder))
+    lines, seen = priced_sales(spark, folder), target.mark()
+    if seen is None:
+        final, audit = replay_daily_loads(lines)
+        audit = write_table(audit, f"{run_dir(spark, 'incremental_sales_merge', folder)}/batches")
+        log.info("daily loads skipped %s late lines in total", audit.agg(F.sum("skipped_lines")).first()[0])
+        arrived = read_table(spark, folder, "order_lines").agg(F.max("ingested_at")).first()[0]
+        target.publish(final, arrived)
+    else:
+        new = F.col("ingested_at") > F.lit(seen).cast("timestamp_ntz")
+        days = read_table(spark, folder, "order_lines").where(new).select(F.to_date("ingested_at")).distinct().collect()
+        for (day,) in sorted(days):
+            apply_batch(target, lines.where(F.to_date("ingested_at") == F.lit(day)))
+    return target.read()
 
 
 def customer_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 history of the customers from the dated extracts."""
-    from storelens.operators.history import snapshot_history
-    from storelens.sources.files import write_table
-
-    out = run_dir(spark, "customer_history_snapshot", folder)
-    return write_table(snapshot_history(read_table(spark, folder, "shopper_extracts")), f"{out}/customer_history")
+    """Bring the type-2 history of the customers up to date with the dated
+    extracts. The first run replays all extracts at once; a later one applies
+    each extract of a later date."""
+    from storelens.operators.history import apply_extract, snapshot_history
+    from storelens.sources.lasting import LastingTable
+
+    target = LastingTable(spark, lasting_dir(spark, "customer_history_snapshot", folder))
+    extracts = read_table(spark, folder, "shopper_extracts")
+    seen = target.mark()
+    if seen is None:
+        target.publish(snapshot_history(extracts), extracts.agg(F.max("extract_date")).first()[0])
+    else:
+        for (day,) in sorted(extracts.where(F.col("extract_date") > F.lit(seen).cast("date")).select("extract_date").distinct().collect()):
+            target.publish(apply_extract(target.read(), extracts.where(F.col("extract_date") == F.lit(day)).drop("extract_date"), day), day)
+    return target.read()
 
 
 def version_history(spark: SparkSession, folder: str, customer_id: int = 10001) -> DataFrame:

@@ -8,25 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import sessions as ops
-from storelens.sources.tables import read_table, run_dir
-from storelens.sources.versioned import VersionedTable
+from storelens.sources.lasting import LastingTable, part_name
+from storelens.sources.tables import lasting_dir, read_table, run_dir
 
 SESSIONS_AS_OF = dt.datetime(2021, 1, 1)
-STORE_PART = "sessions"
 
 
 def sessions(spark: SparkSession, folder: str) -> DataFrame:
     return ops.build_sessions(read_table(spark, folder, "chat_turns"))
 
 
-def _store(spark: SparkSession, folder: str, job: str) -> VersionedTable:
-    store = VersionedTable(spark, f"{run_dir(spark, job, folder)}/sessions")
-    store.write_part(ops.save_sessions(store.read_part(STORE_PART), sessions(spark, folder)), STORE_PART)
+def session_store(spark: SparkSession, path: str) -> LastingTable:
+    """The stored sessions, by month of their first message."""
+    return LastingTable(spark, path, part_name(F.date_format("created_at", "yyyy-MM")))
+
+
+def save(store: LastingTable, batch: DataFrame) -> None:
+    """Upsert the sessions of ``batch`` that the store lacks or holds in an
+    earlier state; only their months are written."""
+    current = store.read()
+    months: set[str] = set()
+    if current is not None:
+        batch = batch.join(current.select("session_id", "updated_at", "message_count"), ["session_id", "updated_at", "message_count"], "left_anti")
+        if batch.isEmpty():
+            return
+        months = {*store.parts_of(batch), *store.parts_of(current.join(batch.select("session_id"), "session_id", "left_semi"))}
+    store.publish(ops.save_sessions(store.read(months), batch), replaced=months)
+
+
+def _new_store(spark: SparkSession, folder: str, job: str) -> LastingTable:
+    store = session_store(spark, f"{run_dir(spark, job, folder)}/sessions")
+    save(store, sessions(spark, folder))
     return store
 
 
 def save_chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return _store(spark, folder, "save_chat_sessions").read_part(STORE_PART)
+    store = session_store(spark, lasting_dir(spark, "save_chat_sessions", folder))
+    save(store, sessions(spark, folder))
+    return store.read()
 
 
 def load_sessions(spark: SparkSession, folder: str, prefix: str = "0") -> DataFrame:
@@ -39,19 +58,21 @@ def recent_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder, "expire_sessions")
-    kept, counts = ops.expire_sessions(store.read_part(STORE_PART), SESSIONS_AS_OF)
-    # The counts read the version that was current before the rewrite; a
-    # version folder never changes, so they stay valid after it.
-    store.write_part(kept, STORE_PART)
+    store = _new_store(spark, folder, "expire_sessions")
+    current = store.read()
+    kept, counts = ops.expire_sessions(current, SESSIONS_AS_OF)
+    # The counts read the files of the first run, which never change.
+    store.publish(kept, replaced=store.parts_of(current))
     return counts
 
 
 def delete_sessions(spark: SparkSession, folder: str, prefix: str = "f") -> DataFrame:
-    store = _store(spark, folder, "delete_sessions")
-    current = store.read_part(STORE_PART)
-    store.write_part(ops.delete_sessions(current, current.where(F.col("session_id").startswith(prefix))), STORE_PART)
-    return store.read_part(STORE_PART).select("session_id")
+    store = _new_store(spark, folder, "delete_sessions")
+    current = store.read()
+    gone = current.where(F.col("session_id").startswith(prefix))
+    months = store.parts_of(gone)
+    store.publish(ops.delete_sessions(store.read(months), gone), replaced=months)
+    return store.read().select("session_id")
 
 
 def pair_turns(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,12 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` keeps its table between runs on the same
+    source folder."""
+    return f"{shared_dir(spark)}/storelens/{job}/{hashlib.md5(source.rstrip('/').encode('utf-8')).hexdigest()}"
+
+
 def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A new, unique output folder for one run of ``job``."""
     tag = hashlib.md5((source or "").encode("utf-8")).hexdigest()[:8]

@@ -1,6 +1,6 @@
 """The hourly refresh of the enriched tick and news tables as a stream over
 the landed table: each micro-batch of newly landed rows triggers one refresh
-run per arrival day it contains, applied to the versioned enriched table."""
+run per arrival day it contains, applied to the stored enriched table."""
 
 from __future__ import annotations
 
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.operators import feeds
-from storelens.sources.versioned import VersionedTable
+from storelens.sources.lasting import LastingTable
 
 
 def start_refresh(
     spark: SparkSession,
     landed_path: str,
     schema,
-    target: VersionedTable,
+    target: LastingTable,
     kind: str,
     checkpoint: str,
     available_now: bool = True,
@@ -26,7 +26,7 @@ def start_refresh(
 
     A run reads the whole landed table as of its day (the rows it may take
     are those above the target's mark), so the batch only says which runs
-    are due. Runs are tagged by day, so a retried batch changes nothing.
+    are due. A retried batch holds no new arrivals and changes nothing.
     """
     stream = spark.readStream.schema(schema).parquet(landed_path)
 

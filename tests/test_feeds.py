@@ -83,14 +83,14 @@ def test_tick_refresh_matches_run_by_run_simulation(spark):
     # The scheduled form, one run per arrival day, leaves the same table.
     import tempfile
 
-    from storelens.sources.versioned import VersionedTable
+    from storelens.sources.lasting import LastingTable
 
-    target = VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stg")
+    target = LastingTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stg")
     skipped = 0
     for day in sorted({b.date() for *_, b in plan}):
         skipped += feeds.refresh_run(target, landed, day, "ticks")["skipped"]
         assert feeds.refresh_run(target, landed, day, "ticks")["applied"] is False
-    stepwise = {r.kafka_offset: r.previous_price for r in target.read_part("ticks").collect()}
+    stepwise = {r.kafka_offset: r.previous_price for r in target.read().collect()}
     assert stepwise == expected and skipped == 1
 
 
@@ -199,7 +199,7 @@ def test_refresh_stream_over_landed_table(spark):
     import os
     import tempfile
 
-    from storelens.sources.versioned import VersionedTable
+    from storelens.sources.lasting import LastingTable
     from storelens.streaming import refresh
 
     def d(n, h=0):
@@ -214,8 +214,17 @@ def test_refresh_stream_over_landed_table(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(base, "ticks")
     landed.write.partitionBy("landed_date").parquet(path)
-    target = VersionedTable(spark, os.path.join(base, "stg"))
+    target = LastingTable(spark, os.path.join(base, "stg"))
     refresh.start_refresh(spark, path, landed.schema, target, "ticks", os.path.join(base, "ck")).awaitTermination()
     expected, _ = feeds.refresh_ticks(landed, F.to_date("broker_ts"))
-    got = {r.kafka_offset: r.previous_price for r in target.read_part("ticks").collect()}
+    got = {r.kafka_offset: r.previous_price for r in target.read().collect()}
     assert got == {r.kafka_offset: r.previous_price for r in expected.collect()}
+
+
+def test_without_event_times_nothing_passes_the_mark(spark):
+    """The first run takes a tick without event time; later ones are never
+    above its missing mark, in one replay and run by run."""
+    body = lambda ts: json.dumps({"source": "x", "price": 5.0, "change_24h": 1.0} | ({"timestamp": ts.isoformat()} if ts else {}))
+    rows = [("bitcoin", n, body(ts), T0 + dt.timedelta(days=n)) for n, ts in enumerate([None, T0, T0 + dt.timedelta(days=2)])]
+    landed = feeds.decode_ticks(feeds.with_parsed_payload(feeds.distinct_records(records(spark, rows))))
+    assert [r.kafka_offset for r in feeds.refresh_ticks(landed, F.to_date("broker_ts"))[0].collect()] == [0]

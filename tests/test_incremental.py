@@ -4,12 +4,13 @@ batches and extracts one at a time."""
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import history, incremental
-from storelens.sources.versioned import VersionedTable
+from storelens.plans import sales
+from storelens.sources.lasting import LastingTable, part_name
 from tests.conftest import assert_same_rows
 
 COLS = "transaction_id long, customer_id long, transaction_date date, product_sku string, quantity long, " \
@@ -22,7 +23,7 @@ def line(tid, day, load_day, sku="A", qty=1):
     return (tid, 1, d, sku, qty, 1.0, "Used", 1.0, 1.0, 1.0, "Small", dt.datetime(2019, 1, load_day, 8))
 
 
-def test_replay_equals_batch_by_batch(spark):
+def test_replay_equals_batch_by_batch(spark, tmp_path):
     rows = [
         line(1, 1, 1), line(1, 1, 1, "B"), line(2, None, 1),       # first batch: all kept, NULL date too
         line(3, 2, 2), line(4, 1, 2),                               # 4 is late: skipped
@@ -32,13 +33,13 @@ def test_replay_equals_batch_by_batch(spark):
     ]
     lines = spark.createDataFrame(rows, COLS)
     final, audit = incremental.replay_daily_loads(lines)
-    target = VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fact")
+    target = incremental.sales_target(spark, str(tmp_path))
     for day in sorted({r[-1].date() for r in rows}):
         batch = lines.where(F.to_date("ingested_at") == F.lit(day))
-        incremental.apply_batch(target, batch, str(day))
-        again = incremental.apply_batch(target, batch, str(day))
+        incremental.apply_batch(target, batch)
+        again = incremental.apply_batch(target, batch)
         assert again["applied"] is False
-    stepwise = target.read_part("fct_sales")
+    stepwise = target.read()
     assert_same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in stepwise.select(*final.columns).collect()])
     got = {(r.transaction_id, r.product_sku) for r in final.collect()}
     assert got == {(1, "A"), (1, "B"), (2, "A"), (3, "C"), (3, "D"), (5, "E")}
@@ -73,3 +74,42 @@ def test_history_replay_equals_extract_by_extract(spark):
     assert len([k for k in versions if k[0] == 3]) == 1 and versions[(3, d1)].status == "CURRENT"
     open_per_customer = closed_form.where(F.col("valid_to").isNull()).groupBy("customer_id").count()
     assert open_per_customer.where("count != 1").count() == 0
+
+
+def test_a_lasting_table_replaces_only_the_named_parts(spark, tmp_path):
+    table = LastingTable(spark, str(tmp_path), part_name(F.col("k")))
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, n long")
+    held = lambda: sorted((tuple(r) for r in table.read().collect()), key=str)
+    assert table.read() is None and table.mark() is None
+    table.publish(rows(("a/b", 1), ("2019-01", 2), (None, 3), ("", 4)), mark=7)
+    table.publish(rows(("a/b", 5)), mark=8, replaced=["is-2019-01"])
+    assert held() == [("", 4), ("a/b", 5), (None, 3)] and table.mark() == "8"
+    assert table.read(["is-a/b", "is-none"]).collect() == [("a/b", 5)]
+    with pytest.raises(ValueError, match="differ"):
+        table.publish(rows(("x", 1)).withColumn("n", F.col("n").cast("double")))
+    # A run that fails after its rows are written leaves no record.
+    rows(("a/b", 9)).withColumn("_part", F.lit("is-a/b")).write.partitionBy("_part").parquet(f"{tmp_path}/rows/_folder=broken")
+    assert held() == [("", 4), ("a/b", 5), (None, 3)]
+
+
+def _copy(spark, source, target, name, rows=None):
+    (rows if rows is not None else spark.read.parquet(f"{source}/{name}.parquet")).write.parquet(f"{target}/{name}.parquet")
+
+
+def test_merge_job_applies_what_arrived_since(spark, small, tmp_path):
+    """A first run on the earlier lines and a second on all of them give the
+    table that one run gives, and a third run writes nothing."""
+    lines = spark.read.parquet(f"{small}/order_lines.parquet")
+    cut = F.lit("2020-12-28 12:00:00").cast("timestamp_ntz")
+    for name, rows in (("whole", lines), ("grown", lines.where(F.col("ingested_at") <= cut))):
+        _copy(spark, small, tmp_path / name, "order_lines", rows)
+        for other in ("gst_rates", "coupon_offers"):
+            _copy(spark, small, tmp_path / name, other)
+    assert lines.where(F.col("ingested_at") > cut).count() > 0
+    once = [tuple(r) for r in sales.incremental_sales_merge(spark, str(tmp_path / "whole")).collect()]
+    sales.incremental_sales_merge(spark, str(tmp_path / "grown"))
+    lines.where(F.col("ingested_at") > cut).write.mode("append").parquet(f"{tmp_path}/grown/order_lines.parquet")
+    twice = [tuple(r) for r in sales.incremental_sales_merge(spark, str(tmp_path / "grown")).collect()]
+    assert_same_rows(twice, once)
+    files = sales.incremental_sales_merge(spark, str(tmp_path / "grown")).inputFiles()
+    assert sorted(files) == sorted(sales.incremental_sales_merge(spark, str(tmp_path / "grown")).inputFiles())

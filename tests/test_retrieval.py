@@ -138,15 +138,13 @@ def test_approx_search_recall_in_one_large_namespace(spark):
 
 
 def test_index_upsert_replaces_a_documents_vectors(spark, tmp_path):
-    from storelens.sources.versioned import VersionedTable
-
     docs = spark.createDataFrame(
         [("docs/a.pdf", "a.pdf", "d1", "alpha beta " * 300, 1), ("docs/b.pdf", "b.pdf", "d2", "", 0)],
         "file_path string, source string, doc_id string, text string, page_count int",
     )
-    index = VersionedTable(spark, str(tmp_path / "index"))
-    first = {r.file_path: r for r in documents.index_documents(spark, docs, index).collect()}
-    second = {r.file_path: r for r in documents.index_documents(spark, docs, index).collect()}
+    index = documents.passage_index(spark, str(tmp_path / "index"))
+    first = {r.file_path: r for r in documents.index_documents(docs, index).collect()}
+    second = {r.file_path: r for r in documents.index_documents(docs, index).collect()}
     assert first["docs/a.pdf"].success and not first["docs/b.pdf"].success
     assert first["docs/a.pdf"].chunk_count == second["docs/a.pdf"].chunk_count > 1
     assert index.read().count() == first["docs/a.pdf"].chunk_count
