@@ -104,3 +104,25 @@ def apply_extract(history: DataFrame | None, extract: DataFrame, extract_date: d
     return _finish(untouched.select("customer_id", *TRACKED, "valid_from", "valid_to").unionByName(
         closed.select("customer_id", *TRACKED, "valid_from", "valid_to")
     ).unionByName(opened_rows))
+
+
+def sales_by_version(versions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each customer version with the lines sold while it was valid.
+
+    The version of a day is looked up once per customer and day, in the list of
+    the customer's versions, so neither lines nor a customer with very many of
+    them meet all versions.
+    """
+    key = ["customer_id", "transaction_date"]
+    orders = lines.where("customer_id is not null and transaction_date is not null").groupBy(*key, "transaction_id").agg(
+        F.count("*").alias("lines"), F.sum("net_sales_amount").alias("net")
+    )
+    starts = versions.groupBy("customer_id").agg(F.collect_set("valid_from").alias("starts"))
+    start = F.array_max(F.filter("starts", lambda s: s <= F.col("transaction_date")))
+    days = orders.select(*key).distinct().join(starts, "customer_id").select(*key, start.alias("valid_from")).where("valid_from is not null")
+    per_order = orders.join(days, key).groupBy("customer_id", "valid_from", "transaction_id").agg(F.sum("lines").alias("lines"), F.sum("net").alias("net"))
+    sold = per_order.groupBy("customer_id", "valid_from").agg(F.sum("lines").alias("line_count"), F.count("*").alias("order_count"), F.sum("net").alias("net_sales"))
+    zero = lambda name, value: F.coalesce(name, F.lit(value)).alias(name)
+    return versions.join(sold, ["customer_id", "valid_from"], "left").select(
+        "customer_id", "valid_from", "valid_to", "location", "customer_segment", zero("line_count", 0), zero("order_count", 0), zero("net_sales", 0.0)
+    )

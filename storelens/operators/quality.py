@@ -35,8 +35,15 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[object])
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows with a non-NULL key that has no parent row."""
-    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+    return child.join(missing_keys(child, column, parent, field), F.col(column) == F.col("_missing"), "left_semi")
+
+
+def missing_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """The distinct non-NULL keys of ``child`` that ``parent`` lacks, as
+    ``_missing``. Each key is looked up once, however many rows hold it."""
+    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
+    held = child.select(F.col(column).alias("_missing")).where("_missing is not null").distinct()
+    return held.join(keys, F.col("_missing") == F.col("_parent_key"), "left_anti")
 
 
 def check_range(df: DataFrame, column: str, minimum: float | None = None, maximum: float | None = None) -> DataFrame:
@@ -112,8 +119,9 @@ class Check:
     """One data test.
 
     ``kind`` is one of ``unique``, ``not_null``, ``accepted_values``,
-    ``relationship``, ``range``, ``amount`` or ``rows`` (a DataFrame of
-    violations supplied by the caller). ``severity`` is ``error`` or ``warn``.
+    ``relationship``, ``range``, ``amount``, ``where`` (a condition that failing
+    rows meet) or ``rows`` (a DataFrame of violations supplied by the caller).
+    ``severity`` is ``error`` or ``warn``.
     """
 
     name: str
@@ -127,9 +135,12 @@ class Check:
     parent_field: str | None = None
     severity: str = "error"
     rows: DataFrame | None = None
+    where: Column | None = None
 
 
 def _row_condition(check: Check) -> Column:
+    if check.kind == "where":
+        return F.coalesce(check.where, F.lit(False))
     c = F.col(check.column)
     if check.kind == "not_null":
         return c.isNull()
@@ -147,6 +158,26 @@ def _row_condition(check: Check) -> Column:
     raise ValueError(f"not a row check: {check.kind}")
 
 
+def failing_rows(tables: dict[str, DataFrame], table: str, checks: Sequence[Check]) -> DataFrame:
+    """The rows of ``table`` that fail any of its ``checks``, with the sorted
+    names of all tests they fail as ``failed_tests``. The table is read once for
+    all tests on single rows; keys that occur twice or lack a parent are looked
+    up per key."""
+    rows, failed = tables[table], []
+    columns = rows.columns
+    for i, check in enumerate(checks):
+        if check.kind in ("unique", "relationship"):
+            bad = check_unique(tables[table], check.column).select("key") if check.kind == "unique" else missing_keys(tables[table], check.column, tables[check.parent], check.parent_field)
+            bad = bad.toDF(f"_key{i}").withColumn(f"_bad{i}", F.lit(True))
+            rows = rows.join(bad, F.col(check.column) == F.col(f"_key{i}"), "left")
+            condition = F.col(f"_bad{i}")
+        else:
+            condition = _row_condition(check)
+        failed.append(F.when(condition, F.lit(check.name)))
+    found = rows.withColumn("failed_tests", F.array_sort(F.array_compact(F.array(*failed))))
+    return found.where(F.size("failed_tests") > 0).select(*columns, "failed_tests")
+
+
 def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``tables``.
 
@@ -158,7 +189,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for chk in checks:
-        if chk.kind in ("not_null", "accepted_values", "range", "amount"):
+        if chk.kind in ("not_null", "accepted_values", "range", "amount", "where"):
             by_table.setdefault(chk.table, []).append(chk)
     for table, group in by_table.items():
         aggs = [F.count_if(_row_condition(chk)).alias(f"c{i}") for i, chk in enumerate(group)]

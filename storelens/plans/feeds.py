@@ -103,13 +103,13 @@ def enriched_news(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 def refresh_tick_model(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the enriched tick table up to date with the landed ticks."""
-    target = feeds.refreshed_target(spark, lasting_dir(spark, "refresh_tick_model", folder), "ticks")
+    target = feeds.refreshed_target(spark, lasting_dir(spark, "enriched_ticks", folder, "feed_messages"), "ticks")
     return feeds.refresh(target, landed_ticks(spark, folder), "ticks").select(*REFRESHED_TICK_COLUMNS)
 
 
 def refresh_news_model(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the enriched news table up to date with the landed news."""
-    target = feeds.refreshed_target(spark, lasting_dir(spark, "refresh_news_model", folder), "news")
+    target = feeds.refreshed_target(spark, lasting_dir(spark, "enriched_news", folder, "feed_messages"), "news")
     return feeds.refresh(target, landed_news(spark, folder), "news").select(*REFRESHED_NEWS_COLUMNS)
 
 

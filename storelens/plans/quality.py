@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from storelens.functions.labels import ACTIVITY_STATUSES, SEGMENT_NAMES, TENURE_SEGMENTS
 from storelens.operators import marts, quality, staging
 from storelens.plans import sales
-from storelens.sources.tables import read_table
+from storelens.sources.files import write_table
+from storelens.sources.tables import read_table, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -219,3 +220,46 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     tables.update(stream_tables)
     report = quality.quality_report(tables, checks + stream_checks)
     return report
+
+
+FAILING_SALES_COLUMNS = [
+    "transaction_id", "customer_id", "transaction_date", "product_sku", "quantity", "gross_sales_amount", "net_sales_amount",
+    "discount_amount", "total_amount", "failed_tests",
+]
+
+
+def sales_line_checks() -> list[quality.Check]:
+    """The tests on single lines of the sales fact."""
+    Q, c = quality.Check, F.col
+    return [
+        Q("amount_range", "fct_sales", "amount", "total_amount", minimum=0.0, maximum=AMOUNT_MAX),
+        Q("customer_missing", "fct_sales", "not_null", "customer_id"),
+        Q("customer_unknown", "fct_sales", "relationship", "customer_id", parent="shoppers", parent_field="customerid"),
+        Q("date_missing", "fct_sales", "not_null", "transaction_date"),
+        Q("discount_bounds", "fct_sales", "where", where=(c("discount_amount") < 0) | (c("discount_amount") > 0.5 * c("gross_sales_amount"))),
+        Q("quantity_low", "fct_sales", "range", "quantity", minimum=1),
+        Q("total_below_net", "fct_sales", "where", where=c("total_amount") < c("net_sales_amount")),
+    ]
+
+
+def store_failures(tables: dict[str, DataFrame], checks: list[quality.Check], out: str) -> dict[str, DataFrame]:
+    """Write the rows that fail a test, one table per tested table; a test that
+    brings its own violations gets a table of its own. Returns them by name."""
+    by_table: dict[str, list[quality.Check]] = {}
+    for check in checks:
+        if check.kind != "rows":
+            by_table.setdefault(check.table, []).append(check)
+    stored = {name: write_table(quality.failing_rows(tables, name, own), f"{out}/{name}") for name, own in by_table.items()}
+    return stored | {check.name: write_table(check.rows, f"{out}/{check.name}") for check in checks if check.kind == "rows"}
+
+
+def store_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the failing rows of every data test for inspection and return the
+    failing sales lines with the tests they fail."""
+    from storelens.plans import feeds
+
+    tables, checks = model_checks(spark, folder)
+    stream_tables, stream_checks = feeds.stream_model_checks(spark, folder)
+    others = [check for check in checks + stream_checks if check.table != "fct_sales"]
+    stored = store_failures(tables | stream_tables, others + sales_line_checks(), run_dir(spark, "failing_rows", folder))
+    return stored["fct_sales"].select(*FAILING_SALES_COLUMNS)

@@ -398,7 +398,7 @@ def incremental_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
     from storelens.operators.incremental import apply_batch, replay_daily_loads, sales_target
     from storelens.sources.files import write_table
 
-    target = sales_target(spark, lasting_dir(spark, "incremental_sales_merge", folder))
+    target = sales_target(spark, lasting_dir(spark, "merged_sales", folder, "order_lines"))
     lines, seen = priced_sales(spark, folder), target.mark()
     if seen is None:
         final, audit = replay_daily_loads(lines)
@@ -421,7 +421,7 @@ def customer_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     from storelens.operators.history import apply_extract, snapshot_history
     from storelens.sources.lasting import LastingTable
 
-    target = LastingTable(spark, lasting_dir(spark, "customer_history_snapshot", folder))
+    target = LastingTable(spark, lasting_dir(spark, "customer_history", folder, "shopper_extracts"))
     extracts = read_table(spark, folder, "shopper_extracts")
     seen = target.mark()
     if seen is None:
@@ -432,6 +432,14 @@ def customer_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return target.read()
 
 
+def sales_per_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales under each version of the customer records, to show how spending
+    changes after a move or with tenure."""
+    from storelens.operators.history import sales_by_version
+
+    return sales_by_version(customer_history_snapshot(spark, folder), priced_sales(spark, folder))
+
+
 def version_history(spark: SparkSession, folder: str, customer_id: int = 10001) -> DataFrame:
     """One customer's versions in order, current or historical."""
     from storelens.operators.history import snapshot_history

@@ -396,6 +396,30 @@ SELECT customer_id, gender, location, m AS customer_tenure_months,
 FROM v
 """
 
+SALES_PER_CUSTOMER_VERSION = f"""
+WITH f AS ({PRICED_SALES})
+SELECT v.customer_id, v.valid_from, v.valid_to, v.location, v.customer_segment, count(f.transaction_id) AS line_count,
+       count(DISTINCT f.transaction_id) AS order_count, coalesce(sum(f.net_sales_amount), 0) AS net_sales
+FROM ({CUSTOMER_HISTORY_SNAPSHOT}) v LEFT JOIN f ON f.customer_id = v.customer_id AND f.transaction_date >= v.valid_from
+     AND (v.valid_to IS NULL OR f.transaction_date < v.valid_to)
+GROUP BY ALL
+"""
+
+FAILING_SALES = f"""
+WITH f AS ({PRICED_SALES}),
+t AS (SELECT transaction_id, customer_id, transaction_date, product_sku, quantity, gross_sales_amount, net_sales_amount,
+        discount_amount, total_amount, list_filter([
+          CASE WHEN total_amount IS NULL OR total_amount < 0 OR total_amount > 15000 THEN 'amount_range' END,
+          CASE WHEN customer_id IS NULL THEN 'customer_missing' END,
+          CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customerid FROM shoppers) THEN 'customer_unknown' END,
+          CASE WHEN transaction_date IS NULL THEN 'date_missing' END,
+          CASE WHEN discount_amount < 0 OR discount_amount > 0.5 * gross_sales_amount THEN 'discount_bounds' END,
+          CASE WHEN quantity < 1 THEN 'quantity_low' END,
+          CASE WHEN total_amount < net_sales_amount THEN 'total_below_net' END], lambda x: x IS NOT NULL) AS failed_tests
+      FROM f)
+SELECT * FROM t WHERE len(failed_tests) > 0
+"""
+
 VERSION_HISTORY = f"""
 SELECT customer_id, location, customer_segment, valid_from, valid_to, status
 FROM ({CUSTOMER_HISTORY_SNAPSHOT}) WHERE customer_id = 10001 ORDER BY valid_from

@@ -43,7 +43,7 @@ def _new_store(spark: SparkSession, folder: str, job: str) -> LastingTable:
 
 
 def save_chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    store = session_store(spark, lasting_dir(spark, "save_chat_sessions", folder))
+    store = session_store(spark, lasting_dir(spark, "chat_sessions", folder, "chat_turns"))
     save(store, sessions(spark, folder))
     return store.read()
 

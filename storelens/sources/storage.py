@@ -36,3 +36,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     names = (s.getPath().getName() for s in fs.listStatus(hpath))
     return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def oldest_entry(spark: SparkSession, path: str) -> str:
+    """Name, size and time of the oldest file in ``path``, or of the file
+    itself. It stays the same while files are added."""
+    fs, hpath = _fs_and_path(spark, path)
+    found = [(s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in fs.listStatus(hpath) if not s.getPath().getName().startswith(("_", "."))]
+    return repr(min(found, default=None))

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.sources.storage import oldest_entry
+
 # The five raw tables of the store, by their source name, with the warehouse
 # table each one is loaded into.
 RAW_TABLES = {
@@ -38,8 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared output folder of the cluster.
 
     ``storelens.output.dir`` wins when set, then ``spark.checkpoint.dir``,
-    then the checkpoint folder set on the context, then the session's
-    warehouse folder.
+    then the checkpoint folder set on the context.
     """
     for key in ("storelens.output.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -51,21 +52,18 @@ def shared_dir(spark: SparkSession) -> str:
         value = None
     if value:
         return value.rstrip("/")
-    # Last resort: the session's warehouse folder, which a cluster keeps on
-    # shared storage.
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return warehouse.rstrip("/") + "/storelens-output"
     raise RuntimeError(
         "No shared output folder: set spark.checkpoint.dir (or storelens.output.dir) "
         "to a folder every executor can reach."
     )
 
 
-def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder in which ``job`` keeps its table between runs on the same
-    source folder."""
-    return f"{shared_dir(spark)}/storelens/{job}/{hashlib.md5(source.rstrip('/').encode('utf-8')).hexdigest()}"
+def lasting_dir(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """The folder in which ``job`` keeps its table between runs on ``table`` of
+    ``folder``. A source that gains files keeps it; one that was replaced begins
+    a new one."""
+    path = table_path(folder, table)
+    return f"{shared_dir(spark)}/storelens/{job}/{hashlib.md5(f'{path} {oldest_entry(spark, path)}'.encode('utf-8')).hexdigest()}"
 
 
 def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import retrieval
+from storelens.operators import passages, retrieval
 from storelens.operators.chunking import split_text
 from storelens.plans import documents
 from tests.conftest import data_dir
@@ -142,9 +142,54 @@ def test_index_upsert_replaces_a_documents_vectors(spark, tmp_path):
         [("docs/a.pdf", "a.pdf", "d1", "alpha beta " * 300, 1), ("docs/b.pdf", "b.pdf", "d2", "", 0)],
         "file_path string, source string, doc_id string, text string, page_count int",
     )
-    index = documents.passage_index(spark, str(tmp_path / "index"))
+    index = passages.passage_index(spark, str(tmp_path / "index"))
     first = {r.file_path: r for r in documents.index_documents(docs, index).collect()}
     second = {r.file_path: r for r in documents.index_documents(docs, index).collect()}
     assert first["docs/a.pdf"].success and not first["docs/b.pdf"].success
     assert first["docs/a.pdf"].chunk_count == second["docs/a.pdf"].chunk_count > 1
     assert index.read().count() == first["docs/a.pdf"].chunk_count
+
+
+def test_passage_search_against_brute_force(spark, tmp_path):
+    """A caller's encoder gets batches; reading all cells is exact, reading the
+    measured number of cells still finds the excerpts' passages."""
+    rng = np.random.default_rng(3)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 5))
+    texts = [" ".join(word() for _ in range(900)) for _ in range(25)]
+    docs = spark.createDataFrame([(f"{i}.pdf", f"{i}.pdf", f"d{i}", t, 1) for i, t in enumerate(texts)], "file_path string, source string, doc_id string, text string, page_count int")
+
+    def encoder(batch):
+        assert 0 < len(batch) <= 100
+        return passages.character_vectors(batch)[:, ::2]
+
+    index = passages.passage_index(spark, str(tmp_path / "index"))
+    documents.index_documents(docs, index, encoder=encoder)
+    held = index.read().toPandas().sort_values("chunk_id", ignore_index=True)
+    asked = held.iloc[::7]
+    questions = spark.createDataFrame([(c, t[-200:]) for c, t in zip(asked.chunk_id, asked.content)], "question_id string, question string")
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    scores = unit(np.concatenate([encoder([q[-200:]]) for q in asked.content]).astype(float)) @ unit(np.stack(held.embedding)).T
+    expected = {(q, rank, held.chunk_id[i]) for q, row in zip(asked.chunk_id, scores) for rank, i in enumerate(np.argsort(-row, kind="stable")[:4])}
+    exact = passages.search_passages(questions, index, encoder=encoder, probes=10_000).collect()
+    assert {(r.question_id, r["rank"], r.chunk_id) for r in exact} == expected
+    found = passages.search_passages(questions, index, encoder=encoder).collect()
+    assert len({r.question_id for r in found if r.question in r.content}) >= 0.9 * len(asked)
+
+
+def test_sales_per_version_and_failing_rows_catch_planted_cases(spark):
+    from storelens.operators import history, quality
+
+    d = dt.date
+    versions = spark.createDataFrame([(1, d(2019, 1, 1), d(2019, 6, 1), "A", "x"), (1, d(2019, 6, 1), None, "B", "x"), (2, d(2019, 1, 1), None, "A", "x")], "customer_id long, valid_from date, valid_to date, location string, customer_segment string")
+    lines = [(1, d(2018, 12, 31), 1, 1.0), (1, d(2019, 5, 31), 2, 2.0), (1, d(2019, 5, 31), 2, None), (1, d(2019, 6, 1), 3, 4.0), (1, None, 4, 8.0), (None, d(2019, 7, 1), 5, 16.0), (9, d(2019, 7, 1), 6, 32.0)]
+    found = history.sales_by_version(versions, spark.createDataFrame(lines, "customer_id long, transaction_date date, transaction_id long, net_sales_amount double"))
+    assert {(r.customer_id, r.location, r.line_count, r.order_count, r.net_sales) for r in found.collect()} == {(1, "A", 2, 1, 2.0), (1, "B", 1, 1, 4.0), (2, "A", 0, 0, 0.0)}
+
+    Q = quality.Check
+    rows = spark.createDataFrame([(1, 5, "a"), (1, None, "a"), (2, -1, "z"), (None, 99, None), (3, 5, "a")], "k long, n long, s string")
+    checks = [Q("unique", "t", "unique", "k"), Q("parent", "t", "relationship", "k", parent="p", parent_field="k"), Q("null", "t", "not_null", "n"), Q("range", "t", "range", "n", minimum=0),
+              Q("amount", "t", "amount", "n", minimum=0, maximum=50), Q("values", "t", "accepted_values", "s", ("a",)), Q("where", "t", "where", where=F.col("n") > 90)]
+    failing = quality.failing_rows({"t": rows, "p": spark.createDataFrame([(1,), (3,), (None,)], "k long")}, "t", checks)
+    assert {(r.k, r.n): r.failed_tests for r in failing.collect()} == {
+        (1, 5): ["unique"], (1, None): ["amount", "null", "unique"], (2, -1): ["amount", "parent", "range", "values"], (None, 99): ["amount", "where"],
+    }
