@@ -58,12 +58,13 @@ class WordTokenizer:
     Such a tokenizer never joins a word with the single space or line break
     after it. So a text without adjacent white space is the sequence of its
     words, each with the space before it, and its line breaks. Other texts are
-    encoded whole. Strings of special tokens in a text are ordinary text.
+    encoded whole, as are those that hold the string of a special token, which
+    stands for that token.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         (self.line_break,) = self._whole("\n")
         self._forget()
 
@@ -90,7 +91,7 @@ class WordTokenizer:
             self._forget()
         coded: list[np.ndarray | str] = []
         for text in texts:
-            if "\0" in text or text[:1].isspace() or text[-1:].isspace() or _ADJACENT_SPACE.search(text):
+            if "\0" in text or text[:1].isspace() or text[-1:].isspace() or _ADJACENT_SPACE.search(text) or any(s in text for s in self.special):
                 coded.append(text)
             else:
                 words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
