@@ -121,20 +121,30 @@ def _tokenizer(tokenizer_json: str) -> WordTokenizer:
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """doc_id, n_tokens and the compressed ids of each text, ``end_id``
-    after each."""
+    after each. ``seen`` holds, once per batch of texts, how often each id
+    occurs in them."""
     json_text = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _tokenizer(json_text.value)
         pack = zstandard.ZstdCompressor(level=3).compress
+        total = np.zeros(1, np.int64)
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             ids = [np.append(x, end_id).astype("<u4") for x in encoder.encode([t or "" for t in part["text"].to_pylist()])]
             packed = [pack(_planes(x)) for x in ids]
-            yield batch_of(doc_id=part["doc_id"], n_tokens=np.fromiter(map(len, ids), np.int64, len(ids)), ids=pa.array(packed, pa.binary()))
+            own = np.bincount(np.concatenate(ids))
+            if len(own) > len(total):
+                own, total = total, own
+            total[: len(own)] += own
+            seen: list[bytes | None] = [None] * len(ids)
+            if at + 500 >= batch.num_rows:
+                used = np.flatnonzero(total)
+                seen[0] = np.concatenate([used, total[used]]).tobytes()
+            yield batch_of(doc_id=part["doc_id"], n_tokens=np.fromiter(map(len, ids), np.int64, len(ids)), ids=pa.array(packed, pa.binary()), seen=pa.array(seen, pa.binary()))
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), each, "doc_id long, n_tokens long, ids binary")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), each, "doc_id long, n_tokens long, ids binary, seen binary")
 
 
 def _planes(ids: np.ndarray) -> bytes:
@@ -149,21 +159,14 @@ def _ids(packed: bytes) -> np.ndarray:
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:
-    """How often each id occurs in all texts: one row per id, each partition
-    counting its own texts first."""
+    """How often each id occurs in all texts: one row per id."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for packed in batch["ids"]:
-                own = np.bincount(_ids(packed.as_py()))
-                if len(own) > len(total):
-                    own, total = total, own
-                total[: len(own)] += own
-        used = np.flatnonzero(total)
-        yield batch_of(id=used, n=total[used])
-
-    return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for seen in batch["seen"]:
+            used, n = np.frombuffer(seen.as_py(), np.int64).reshape(2, -1)
+            yield batch_of(id=used, n=n)
+
+    return map_batches(tokens.select("seen").where("seen is not null"), each, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 2) -> str:
