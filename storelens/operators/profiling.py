@@ -3,13 +3,17 @@ plus descriptive statistics and equal-width histograms."""
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+#: Ranges of a column's values, of which a quantile sorts one or two.
+RANGES = 200
+
 
 def suggested_type(dtype: T.DataType, max_length: int | None) -> str:
     if isinstance(dtype, T.StringType):
@@ -125,13 +129,51 @@ def profile_table(df: DataFrame, name: str, samples: int = 3) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns: list[str], distinct_of: str | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, exact linear-interpolated
-    quartiles and max per column, in one aggregation.
+def quantiles(df: DataFrame, columns: list[str], shares: tuple[float, ...] = (0.25, 0.5, 0.75), ranges: int = RANGES) -> dict[str, list[float | None]]:
+    """Exact quantiles of each column, interpolated between neighbours; None
+    for a column without values. NaN counts as the largest value.
 
-    ``percentile`` is exact: its partial state is a map of distinct values to
-    counts, which is bounded by a column's distinct values, not its rows.
+    Approximate quantiles cut a column's values into ranges. Their running
+    counts tell which ranges hold the wanted places, and only the values of
+    those are sorted.
     """
+    approximate = [F.percentile_approx(F.col(c).cast("double"), [i / ranges for i in range(1, ranges)], 10 * ranges) for c in columns]
+    cuts = df.agg(*approximate).first()
+    splits = [[-math.inf, *(sorted({x for x in own or () if math.isfinite(x)}) or [0.0]), math.inf] for own in cuts]
+    ranged = Bucketizer(
+        inputCols=[f"x{i}" for i in range(len(columns))], outputCols=[f"r{i}" for i in range(len(columns))], splitsArray=splits, handleInvalid="keep"
+    ).transform(df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)]))
+    values = ranged.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"r{i}").alias("r"), F.col(f"x{i}").alias("x")) for i in range(len(columns))])))
+    values = values.where("x is not null")
+    places: list[list[float]] = [[] for _ in columns]
+    wanted, before = [], [0] * len(columns)
+    counts = values.groupBy("i", "r").agg(F.count("*").alias("n")).orderBy("i", "r").collect()
+    totals = [sum(r["n"] for r in counts if r["i"] == i) for i in range(len(columns))]
+    for i, n in enumerate(totals):
+        places[i] = [share * (n - 1) for share in shares] if n else []
+    for i, r, n in counts:
+        inside = {int(p) for place in places[i] for p in (math.floor(place), math.ceil(place)) if before[i] <= p < before[i] + n}
+        wanted += [(i, r, p, p - before[i]) for p in inside]
+        before[i] += n
+    if not wanted:
+        return {c: [None] * len(shares) for c in columns}
+    asked = df.sparkSession.createDataFrame(wanted, "i int, r double, place long, nth long")
+    own = values.join(F.broadcast(asked.select("i", "r").distinct()), ["i", "r"]).groupBy("i", "r", "x").agg(F.count("*").alias("n"))
+    own = own.withColumn("upto", F.sum("n").over(Window.partitionBy("i", "r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)))
+    found = own.join(F.broadcast(asked), ["i", "r"]).where("nth < upto and nth >= upto - n").select("i", "place", "x").collect()
+    at = {(r["i"], r["place"]): r["x"] for r in found}
+
+    def value(i: int, place: float) -> float:
+        low, high = at[i, math.floor(place)], at[i, math.ceil(place)]
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    return {c: [value(i, p) for p in places[i]] or [None] * len(shares) for i, c in enumerate(columns)}
+
+
+def describe(df: DataFrame, columns: list[str], distinct_of: str | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min, exact linear-interpolated
+    quartiles and max per column."""
+    quartiles = quantiles(df, columns)
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -140,7 +182,6 @@ def describe(df: DataFrame, columns: list[str], distinct_of: str | None = None)
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     if distinct_of:
@@ -158,9 +199,9 @@ def describe(df: DataFrame, columns: list[str], distinct_of: str | None = None)
                         F.col(f"mean{i}").alias("mean"),
                         F.col(f"std{i}").alias("std"),
                         F.col(f"min{i}").alias("min"),
-                        F.col(f"q{i}")[0].alias("p25"),
-                        F.col(f"q{i}")[1].alias("p50"),
-                        F.col(f"q{i}")[2].alias("p75"),
+                        F.lit(quartiles[c][0]).cast("double").alias("p25"),
+                        F.lit(quartiles[c][1]).cast("double").alias("p50"),
+                        F.lit(quartiles[c][2]).cast("double").alias("p75"),
                         F.col(f"max{i}").alias("max"),
                         F.col("_dc").alias("distinct_customers"),
                     )

@@ -35,6 +35,19 @@ def test_describe_matches_numpy(spark):
     assert row.distinct_customers == 2
 
 
+def test_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(7)
+    table = {"even": rng.normal(0, 1, 5001), "ties": rng.integers(0, 3, 5001).astype(float), "tail": rng.lognormal(0, 3, 5001), "one": np.full(5001, 4.0)}
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(*table.values())], list(table)).repartition(5)
+    shares = (0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0)
+    for ranges in (2, 7, 200):
+        found = profiling.quantiles(df, list(table), shares, ranges)
+        assert all(found[c] == pytest.approx(np.quantile(x, shares)) for c, x in table.items())
+    assert profiling.quantiles(df.limit(0), ["even"]) == {"even": [None] * 3}
+    some = spark.createDataFrame([(None, 2.0), (None, 3.0)], "a double, b double")
+    assert profiling.quantiles(some, ["a", "b"], (0.5,)) == {"a": [None], "b": [2.5]}
+
+
 def test_histogram_bins_and_edges(spark):
     df = spark.createDataFrame([(v,) for v in [0.0, 1.0, 2.0, 10.0, None]], "x double")
     bins = {r.bin: r for r in profiling.histogram(df, "x", 10).collect()}
