@@ -2,13 +2,16 @@
 
 Paths of a host form a tree of segments. A variable segment, one with a digit
 or one of very many under its parent, becomes a wildcard. A branch that doesn't
-differ from its parent by more than chance is merged with it. The smoothed share
+differ from its parent by more than chance is merged with it. The tree grows
+level by level until no branch holds different paths. The smoothed share
 of bad pages in what is left decides: a template that is mostly bad is blocked,
 and so are pages seen later that it fits.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,6 @@ from storelens.llm.common import read_table, written
 #: (verdict, host, path): fits the host and its subdomains if the path starts
 #: alike; the longest one decides.
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/"))
-#: Segments of a template; deeper ones don't count.
-DEPTH = 4
 #: Children from which rare segments of a node are variable, and the share of
 #: the node's pages below which a segment is rare.
 MANY, RARE = 20, 0.05
@@ -48,66 +49,74 @@ def rule_for(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def _nodes(level: int) -> list[str]:
-    return ["host", *(f"t{i}" for i in range(1, level + 1))]
-
-
-def _same_nodes() -> list[Column]:
-    return [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in _nodes(DEPTH)]
+def shape_of(path: Column) -> Column:
+    """The path without its first slash, "*" for segments with a digit."""
+    return F.regexp_replace(F.regexp_replace(path, "^/", ""), "(^|/)[^/0-9]*+[0-9][^/]*", "$1*")
+
+
+def _branch(rows: DataFrame, level: int) -> DataFrame:
+    """``rows`` one level further down the tree: their node, its share of bad
+    pages, and whether the node is ``open``, that is, parts again below."""
+    rows = rows.withColumn("step", F.get("steps", F.lit(level)))
+    if level:  # hosts are no wildcards
+        own = rows.groupBy("node", "step").agg(F.sum("pages").alias("own"))
+        whole = own.groupBy("node").agg(F.sum("own").alias("whole"), F.count("*").alias("children")).where(F.col("children") >= MANY)
+        rare = own.join(whole, "node").where((F.col("own") < RARE * F.col("whole")) & F.col("step").isNotNull()).select("node", "step", F.lit("*").alias("any"))
+        rows = rows.join(rare, ["node", "step"], "left").withColumn("step", F.coalesce("any", "step")).drop("any")
+    rows = rows.withColumn("node", F.xxhash64("node", "step"))
+    held = rows.groupBy("node").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"), F.count("*").alias("shapes"), F.max(F.size("steps")).alias("longest"))
+    rows = rows.join(held, "node")
+    error = F.sqrt(F.greatest(F.col("share") * (1 - F.col("share")), F.lit(0.01)) / F.col("n"))
+    # A branch with all of its parent's labels tells nothing new.
+    differs = (F.col("n") > 0) & (F.col("n") < F.col("above")) & (F.abs(F.col("b") / F.col("n") - F.col("share")) > ERRORS * error)
+    share = F.when(differs, (F.col("b") + PRIOR * F.col("share")) / (F.col("n") + PRIOR)).otherwise(F.col("share"))
+    more = F.col("step").isNotNull() & (F.col("shapes") > 1) & (F.col("longest") > level + 1)
+    template = F.when(F.col("step").isNull(), F.col("template")).otherwise(F.concat("template", F.array("step")))
+    rest = F.slice("steps", level + 2, F.greatest(F.size("steps"), F.lit(1)))
+    return rows.select(
+        "host", "shape", "steps", "pages", "labelled", "bad", "node", F.col("n").alias("above"), share.alias("share"),
+        F.when(more, template).otherwise(F.concat(template, rest)).alias("template"), more.alias("open"),
+    )
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
-    """``urls`` (key, host, path, bad) with columns t1 to t4: the segments of
-    the path's template, null where the path ends, "*" for variable ones."""
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    parts = urls.select("*", *(F.get(segments, F.lit(i - 1)).alias(f"t{i}") for i in range(1, DEPTH + 1)))
-    parts = parts.select("key", "host", "path", "bad", *(F.when(F.col(f"t{i}").rlike("[0-9]"), "*").otherwise(F.col(f"t{i}")).alias(f"t{i}") for i in range(1, DEPTH + 1)))
-    # Counted on the distinct templates so far, which are few per host.
-    shapes = written(parts.groupBy(*_nodes(DEPTH)).agg(F.count("*").alias("pages")), "path-shapes")
-    fixed = shapes
-    for level in range(1, DEPTH + 1):
-        parent = [F.coalesce(F.col("host"), F.lit(""))] + [F.coalesce(F.col(f"n{i}"), F.lit("/")) for i in range(1, level)]
-        fixed = fixed.withColumn("parent", F.concat_ws("/", *parent))
-        own = fixed.groupBy("parent", f"t{level}").agg(F.sum("pages").alias("own"))
-        whole = own.groupBy("parent").agg(F.sum("own").alias("whole"), F.count("*").alias("children"))
-        rare = own.join(whole, "parent").where((F.col("children") >= MANY) & (F.col("own") < RARE * F.col("whole")) & F.col(f"t{level}").isNotNull()).select("parent", f"t{level}", F.lit("*").alias("any"))
-        fixed = fixed.join(rare, ["parent", f"t{level}"], "left").withColumn(f"n{level}", F.coalesce("any", f"t{level}")).drop("any", "parent")
-    joined = parts.alias("a").join(fixed.alias("b"), _same_nodes())
-    return joined.select("a.key", "a.host", "a.path", "a.bad", *(F.col(f"b.n{i}").alias(f"t{i}") for i in range(1, DEPTH + 1)))
-
-
-def template_purity(templates: DataFrame) -> DataFrame:
-    """``bad_share`` per template: from the tree's root down, a branch takes
-    its parent's share unless its own labelled pages differ from it by more
-    than ``ERRORS`` standard errors; then its own, smoothed by the parent's."""
-    counts = written(templates.groupBy(*_nodes(DEPTH)).agg(F.count("bad").alias("labelled"), F.sum(F.col("bad").cast("int")).alias("bad")), "template-counts")
-    found = counts.withColumn("share", F.lit((counts.agg(F.sum("bad") / F.sum("labelled")).first()[0]) or 0.0))
-    for level in range(DEPTH + 1):
-        node = F.xxhash64(*(F.coalesce(F.col(c), F.lit("/")) for c in _nodes(level)))
-        found = found.withColumn("node", node)
-        own = found.groupBy("node").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-        error = F.sqrt(F.greatest(F.col("share") * (1 - F.col("share")), F.lit(0.01)) / F.col("n"))
-        differs = (F.col("n") > 0) & (F.abs(F.col("b") / F.col("n") - F.col("share")) > ERRORS * error)
-        smoothed = (F.coalesce("b", F.lit(0)) + PRIOR * F.col("share")) / (F.col("n") + PRIOR)
-        found = found.join(own, "node").withColumn("share", F.when(differs, smoothed).otherwise(F.col("share"))).drop("n", "b", "node")
-    return found.select(*_nodes(DEPTH), F.col("share").alias("bad_share"))
+    """Per host and ``shape`` of ``urls`` (host, shape, bad): the template,
+    with "*" for variable segments, and its ``bad_share``.
+
+    From the root down, a branch takes its parent's share unless its own
+    labelled pages differ from it by more than ``ERRORS`` standard errors; then
+    its own, smoothed by the parent's.
+    """
+    bad = F.col("bad").cast("int")
+    shapes = written(urls.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum(bad), F.lit(0)).alias("bad")), "path-shapes")
+    labelled, found = shapes.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.sum("bad")).first()
+    rows = shapes.withColumn("steps", F.concat(F.array("host"), F.split("shape", "/"))).select(
+        "*", F.lit(0).cast("long").alias("node"), F.lit(labelled + 1).cast("long").alias("above"),
+        F.lit(found / labelled if labelled else 0.0).alias("share"), F.array().cast("array<string>").alias("template"),
+    )
+    levels: list[DataFrame] = []
+    while not levels or not rows.isEmpty():
+        levels.append(written(_branch(rows, len(levels)), "url-branches"))
+        rows = levels[-1].where("open").drop("open")
+    done = reduce(DataFrame.unionByName, levels).where("not open")
+    template = F.concat(F.lit("/"), F.array_join(F.slice("template", 2, F.size("template")), "/"))
+    return done.select("host", "shape", template.alias("template"), F.col("share").alias("bad_share"))
 
 
 def judge_urls(urls: DataFrame, rules=RULES) -> DataFrame:
     """key, host, path, rule, verdict, template and bad_share for each row of
     ``urls`` (key, url, and ``bad``: true, false or null for unknown).
 
-    A null URL, or one without "://", has an empty host and path. Without any
-    labels no template is blocked.
+    A null URL, or one without "://", has an empty host and path. Repeated
+    rows count and are judged one by one. Without any labels no template is
+    blocked.
     """
     split = urls.select("key", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "bad")
-    templates = written(path_templates(split), "url-templates")
-    purity = template_purity(templates)
-    joined = templates.alias("a").join(purity.alias("b"), _same_nodes())
-    rule, verdict = rule_for(F.col("a.host"), F.col("a.path"), rules)
-    learnt = F.when(F.col("b.bad_share") >= BAD, "block").otherwise("allow")
-    template = F.concat(F.lit("/"), F.concat_ws("/", *(F.col(f"a.t{i}") for i in range(1, DEPTH + 1))))
-    return joined.select("a.key", "a.host", "a.path", rule.alias("rule"), F.coalesce(verdict, learnt).alias("verdict"), template.alias("template"), "b.bad_share")
+    split = written(split.withColumn("shape", shape_of(F.col("path"))), "url-shapes")
+    rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
+    learnt = F.when(F.col("bad_share") >= BAD, "block").otherwise("allow")
+    joined = split.join(path_templates(split), ["host", "shape"])
+    return joined.select("key", "host", "path", rule.alias("rule"), F.coalesce(verdict, learnt).alias("verdict"), "template", "bad_share")
 
 
 def judge_pages(spark: SparkSession, tables: str) -> DataFrame:

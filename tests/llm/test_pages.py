@@ -34,3 +34,23 @@ def test_rules_decide_before_templates(spark):
     assert found[201] == ("www.example.com", "/en/1", "www.example.com/en/", "allow") and found[202][2:] == ("example.com/en/", "block")
     assert found[203] == found[204] == ("", "", None, "allow") and found[205][2:] == ("com/", "allow")
     assert url_templates.judge_urls(urls.limit(0)).count() == 0
+
+
+def test_bad_branches_are_blocked_at_any_depth(spark):
+    deep = "/".join(f"part{chr(97 + i)}" for i in range(12))
+    urls = []
+    for top in ("a/b/c/d", deep):
+        urls += [(f"http://x.org/{top}/spam/{i}", True) for i in range(100)] + [(f"http://x.org/{top}/news/{i}", False) for i in range(150)]
+    urls += [(f"http://x.org/{deep}/spam/page-{i}x/more", None) for i in range(3)] + [("http://x.org/" + "/" * 3000, None)]
+    rows = spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "key long, url string, bad boolean")
+    found = {r.key: r for r in url_templates.judge_urls(rows, rules=()).collect()}
+    assert len(found) == len(urls)
+    assert all((found[i].verdict == "block") == ("/spam/" in url) for i, (url, _) in enumerate(urls))
+    assert found[0].template == "/a/b/c/d/spam/*"
+
+
+def test_rare_names_under_one_parent_share_a_template(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    urls = [(i, f"http://x.org/{'user' if i % 2 else 'shop'}/{name(i)}/about", i % 2 == 0) for i in range(200)]
+    found = url_templates.judge_urls(spark.createDataFrame(urls, "key long, url string, bad boolean"), rules=()).collect()
+    assert {(r.template, r.verdict) for r in found} == {("/user/*/about", "allow"), ("/shop/*/about", "block")}
