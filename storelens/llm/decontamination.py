@@ -93,7 +93,7 @@ class ItemIndex:
 def find_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataFrame:
     """doc_id, item_id, the words [start, end) of the document that hold the
     item, and ``edits``, the words changed, inserted or left out. Case and
-    marks after words don't count.
+    marks before and after words don't count.
 
     Nulls count as empty texts. Repeated rows give repeated results. Items of
     fewer than ``EDITED_WORDS`` words are found word for word only, those

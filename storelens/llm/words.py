@@ -78,8 +78,8 @@ class Words:
 
     def hashes(self, lower: bool = False, bare: bool = False) -> np.ndarray:
         """A 64-bit hash per word, A-Z folded to lower case if asked.
-        ``bare`` also folds accented capitals and leaves out ASCII marks after
-        the word."""
+        ``bare`` also folds accented capitals and leaves out marks before and
+        after the word: those of ASCII, and quotes and dashes beyond it."""
         return self.span_hashes(self.start, self.end, lower, bare)
 
     def span_hashes(self, start: np.ndarray, end: np.ndarray, lower: bool = False, bare: bool = False) -> np.ndarray:
@@ -87,15 +87,27 @@ class Words:
         if not len(start):
             return np.zeros(0, np.uint64)
         codes, data = _BYTE_CODES[LOWER] if lower else _BYTE_CODES, self.data
+        first = start
         if bare:
-            codes = np.where(_IS_MARK, np.uint64(0), codes)
+            mark = _IS_MARK[data]
+            # U+2000 to U+203F are 0xE2, 0x80 and a third byte; the Latin-1
+            # quotes and opening marks are 0xC2 and a second byte.
+            wide = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+            mark[wide] = mark[wide + 1] = mark[wide + 2] = True
+            short = np.flatnonzero((data[:-1] == 0xC2) & np.isin(data[1:], [0xA1, 0xAB, 0xBB, 0xBF]))
+            mark[short] = mark[short + 1] = True
+            letters = np.append(np.flatnonzero(~mark), len(data))
+            first = np.minimum(letters[np.searchsorted(letters, start)], end)
             # In UTF-8, the capitals from U+00C0 to U+00DE are 0xC3 and a byte
             # that is 0x20 below that of their small letter.
             capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)
             data = np.append(data[:1], data[1:] + capital.astype(np.uint8) * np.uint8(0x20))
         up, down = _POWERS.upto(len(self.data) + 1)
-        total = _sums(codes[data] * up[:-1])
-        return mix((total[end] - total[start]) * down[start])
+        values = codes[data] * up[:-1]
+        if bare:
+            values[mark] = 0
+        total = _sums(values)
+        return mix((total[end] - total[start]) * down[first])
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """Sum of a value per byte over each text."""
