@@ -10,13 +10,14 @@ bound differ in at most k elements. The range of element hashes is cut into
 and each partition into a few cells. A signature covers all cells of a
 partition but one; some signature of the two sets must then be equal.
 
-Sets that share a signature are not compared in pairs. Each is compared with
-one leader, the set whose signatures are the most common ones, which connects
+Sets that share a signature are not compared in pairs. Each belongs to one
+leader, the set whose signatures are the most common ones, which connects
 most of a group of near copies. Two sets that are close to each other, but not
 both to the leader, must differ from it in some of the same elements. They
 meet under such an element and are compared by their few differences from the
 leader, in blocks of bounded size. Around a leader of few sets, all are compared
-at once.
+at once. There, short sketches first rule out sets that are close to no other,
+so that few sets have to be sent whole.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ CELLS = 4
 RANGES = 256
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
+#: Most bytes of sketches around a leader that are compared at once.
+SKETCHED = 1 << 25
 #: Sets times differences up to which all sets around a leader are one block.
 ROOM = 1 << 24
 
@@ -92,6 +95,23 @@ def signatures(elements: np.ndarray, percent: int = PERCENT, cells: int = CELLS)
     return np.concatenate(out)
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """Whether each cell of a hash table of four to eight cells per element
+    holds an odd number of elements, one bit each. The sketches of two sets
+    differ in no more bits than the sets in elements."""
+    cells = 1 << max(6, (4 * len(elements) - 1).bit_length())
+    odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def least_apart(sketches: list[bytes]) -> np.ndarray:
+    """For each two sets, a number of elements in which they differ at least.
+    Longer sketches are folded to the length of the shortest."""
+    length = min(map(len, sketches))
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, length // 8), 0) for s in sketches])
+    return np.stack([np.bitwise_count(folded ^ own).sum(1, dtype=np.int64) for own in folded])
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
@@ -127,20 +147,21 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(_repeated(docs, shingle))
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sizes, keys, signed = [], [], []
+        sizes, keys, signed, sketches = [], [], [], []
         for elements in shingle_sets(batch["text"], shingle):
             sizes.append(len(elements))
             keys.append(_set_key(elements) if len(elements) else None)
             # A partner holds at least ``percent`` of the elements.
             able = len(elements) and 100 * int(is_marked(bits.value, elements >> np.uint64(24)).sum()) >= percent * len(elements)
             signed.append(signatures(elements, percent) if able else np.zeros(0, np.uint64))
+            sketches.append(sketch(elements) if able else None)
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in signed])]).astype(np.int32)
         yield batch_of(
             doc_id=batch["doc_id"], n_shingles=pa.array(sizes, pa.int64()), set_key=pa.array(keys, pa.int64()),
-            signatures=pa.ListArray.from_arrays(offsets, np.concatenate(signed).view(np.int64)),
+            signatures=pa.ListArray.from_arrays(offsets, np.concatenate(signed).view(np.int64)), sketch=pa.array(sketches, pa.binary()),
         )
 
-    return map_batches(docs, each, "doc_id long, n_shingles long, set_key long, signatures array<long>")
+    return map_batches(docs, each, "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary")
 
 
 def _elements(docs: DataFrame, sets: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
@@ -196,12 +217,15 @@ def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     shared = signed.groupBy(start.alias("start")).agg(F.min(F.hash("set_key")).alias("a"), F.max(F.hash("set_key")).alias("b")).where("a <> b").select("start")
     shared = written(shared, "signature-starts")
     members = written(_sharing(sets, shared).join(shared, start == F.col("start")).select("group", "set_key").distinct(), "shared-signatures")
-    common = members.groupBy("group").agg(F.count("*").alias("n"))
-    standing = members.join(common, "group").groupBy("set_key").agg(F.sum("n").alias("standing"))
-    groups = members.join(standing, "set_key")
-    elements = written(_elements(docs, sets, standing.select("set_key"), shingle), "set-elements").dropDuplicates(["set_key"])
-    leaders = groups.groupBy("group").agg(F.max(F.struct("standing", "set_key")).alias("leader")).select("group", "leader.set_key")
-    pairs = groups.select("group", "set_key").join(leaders.withColumnRenamed("set_key", "leader"), "group").where("set_key <> leader").select("set_key", "leader").distinct()
+    # The same sets often share many signatures; once is enough.
+    alike = members.groupBy("group").agg(F.count("*").alias("n"), F.bit_xor("set_key").alias("members")).where("n > 1")
+    groups = written(members.join(alike.groupBy("members", "n").agg(F.min("group").alias("group")), "group").select("group", "set_key", "n"), "set-groups")
+    standing = groups.groupBy("set_key").agg(F.sum("n").alias("standing"))
+    leaders = groups.join(standing, "set_key").groupBy("group").agg(F.max(F.struct("standing", "set_key")).alias("leader")).select("group", F.col("leader.set_key").alias("leader"))
+    pairs = written(groups.join(leaders, "group").where("set_key <> leader").select("set_key", "leader").distinct(), "set-pairs")
+    pairs = written(_promising(pairs, sets, percent), "set-pairs")
+    wanted = pairs.select("set_key").union(pairs.select("leader")).distinct()
+    elements = written(_elements(docs, sets, wanted, shingle), "set-elements").dropDuplicates(["set_key"])
     compared = written(_compare(pairs, elements, percent), "set-comparisons")
     links = compared.where("linked").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).unionByName(_around_leaders(compared, percent))
     parts = connected_components(links)
@@ -210,6 +234,31 @@ def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     return rows.join(first, "part", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and its leader, without sets that by their sketches link
+    with neither the leader nor another set around it. Around a leader of many
+    or very large sets, all stay."""
+    sketches = sets.where("sketch is not null").groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    around = pairs.unionByName(pairs.select(F.col("leader").alias("set_key"), "leader").distinct())
+    bytes_of = sketches.select("set_key", F.length("sketch").alias("bytes"))
+    few = around.join(bytes_of, "set_key").groupBy("leader").agg(F.expr(f"count(*) <= {BLOCK} and sum(bytes) <= {SKETCHED}").alias("few"))
+    few = written(few, "set-leaders")
+    rows = around.join(few.where("few"), "leader").join(sketches, "set_key").select("leader", "set_key", "size", "sketch")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in _runs(batches, "leader"):
+            keys, sizes = unit["set_key"].to_numpy(), unit["size"].to_numpy()
+            apart, both = least_apart(unit["sketch"].to_pylist()), sizes[:, None] + sizes
+            near = 100 * (both - apart) >= percent * (both + apart)
+            np.fill_diagonal(near, False)
+            leader = unit["leader"].to_numpy()
+            kept = near.any(1) & (keys != leader)
+            yield batch_of(set_key=keys[kept], leader=leader[kept])
+
+    near = rows.repartition("leader").sortWithinPartitions("leader").mapInArrow(each, "set_key long, leader long")
+    return near.unionByName(pairs.join(few.where("not few"), "leader").select("set_key", "leader"))
+
+
 def _compare(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     """Each set against its leader: whether they link, and elements in which
     they differ, enough of them to meet every partner that the leader does not
