@@ -9,9 +9,12 @@ so the more partners there are, so the join itself still decides.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.session import ship_package
+
 #: Bits of the map, as a power of two: 16 MB.
 BITS = 27
 _BUCKET = 15
@@ -37,3 +40,17 @@ def is_marked(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each hashed value may be among those marked."""
     at = values.view(np.uint64) & np.uint64((1 << BITS) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def split(rows: DataFrame, values: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows of which ``key``, a hashed long, is surely not among ``values`` (one
+    column ``key``), and the others. Neither part is shuffled, so a join that
+    decides on the second one moves few rows if few are concerned."""
+    ship_package(rows.sparkSession)
+    bits = rows.sparkSession.sparkContext.broadcast(marked(values, F.col("key")))
+
+    @F.arrow_udf("boolean")
+    def found(column: pa.Array) -> pa.Array:
+        return pa.array(is_marked(bits.value, column.to_numpy(zero_copy_only=False)))
+
+    return rows.where(~found(key)), rows.where(found(key))

@@ -122,8 +122,9 @@ def held_out() -> Column:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id and ``score`` (0 to 1, higher: quality label 1 is likelier) for
-    each document, fitted on labels of documents that are not held out.
+    """doc_id, ``row_key`` and ``score`` (0 to 1, higher: quality label 1 is
+    likelier) for each document, fitted on labels of documents that are not held
+    out.
 
     Null texts count as empty ones. Labels other than 0 and 1 are left out.
     """
@@ -133,9 +134,9 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield batch_of(doc_id=batch["doc_id"], score=shared.value.score(matrix(batch["statistics"])))
+        yield batch_of(doc_id=batch["doc_id"], row_key=batch["row_key"], score=shared.value.score(matrix(batch["statistics"])))
 
-    return map_batches(statistics, each, "doc_id long, score double")
+    return map_batches(statistics, each, "doc_id long, row_key long, score double")
 
 
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:

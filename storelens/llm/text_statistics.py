@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.common import batch_of, map_batches
@@ -49,16 +49,24 @@ def _statistics(words: Words) -> np.ndarray:
     return np.stack(columns, 1)
 
 
+def row_key() -> Column:
+    """A hash of a document's id and text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and ``statistics`` of each text; nulls count as empty texts."""
+    """doc_id, ``row_key`` and ``statistics`` of each text; nulls count as empty
+    texts. The key is a hash of id and text, for tables that repeat ids."""
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in find_words(batch["text"]):
             found = _statistics(words)
             lists = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * N_STATISTICS, found.ravel())
-            yield batch_of(doc_id=batch["doc_id"].slice(words.first, len(found)), statistics=lists)
+            own = batch.slice(words.first, len(found))
+            yield batch_of(doc_id=own["doc_id"], row_key=own["row_key"], statistics=lists)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), each, "doc_id long, statistics array<double>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row_key"))
+    return map_batches(rows, each, "doc_id long, row_key long, statistics array<double>")
 
 
 def matrix(column: pa.Array) -> np.ndarray:
