@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import batch_of, map_batches, read_table, written
 from storelens.llm.components import connected_components
-from storelens.llm.marked import is_marked, marked
+from storelens.llm.marked import BITS, is_marked, marked
 from storelens.llm.words import find_words, mix, run_hashes
 
 SHINGLE = 3
@@ -40,8 +40,9 @@ PERCENT = 90
 #: Cells per partition, of which each signature leaves one out. With fewer, a
 #: signature covers few elements, and unlike sets share it.
 CELLS = 4
-#: Ranges of element hashes in which repeated ones are looked for.
-RANGES = 256
+#: Ranges of element hashes in which repeated ones are looked for, as a power
+#: of two, at least 8.
+RANGE_BITS = 10
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
 #: Most bytes of sketches around a leader that are compared at once.
@@ -122,25 +123,36 @@ def _set_key(elements: np.ndarray) -> int:
 
 def _repeated(docs: DataFrame, shingle: int) -> np.ndarray:
     """A bit map of the elements that several texts hold, by forty bits of
-    each. Others may be marked by chance."""
+    each. Others may be marked by chance.
+
+    Elements are dealt out by their place in the map, so each range of places
+    gives its piece of the map."""
+    rest = np.uint64(40 - BITS)
+    within = 40 - RANGE_BITS
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 2000):
-            elements = np.sort(np.concatenate(list(shingle_sets(batch["text"].slice(at, 2000), shingle))) >> np.uint64(24))
+            elements = np.concatenate(list(shingle_sets(batch["text"].slice(at, 2000), shingle))) >> np.uint64(24)
+            placed = np.sort((elements & np.uint64((1 << BITS) - 1)) << rest | elements >> np.uint64(BITS))
             # Two of a kind tell as much as more.
-            new = np.ones(len(elements), bool)
-            np.not_equal(elements[2:], elements[:-2], out=new[2:])
-            elements = elements[new]
-            edges = np.searchsorted(elements, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(32)).tolist()
-            low = elements.astype(np.uint32)
-            yield batch_of(part=np.arange(RANGES), elements=pa.array([low[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
+            new = np.ones(len(placed), bool)
+            np.not_equal(placed[2:], placed[:-2], out=new[2:])
+            placed = placed[new]
+            edges = np.searchsorted(placed, np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64) << np.uint64(within)).tolist()
+            low = placed.astype(np.uint32)
+            yield batch_of(part=np.arange(1 << RANGE_BITS), elements=pa.array([low[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
 
     def several(held: pa.Table) -> pa.Table:
-        low = np.sort(np.frombuffer(b"".join(held["elements"].to_pylist()), np.uint32))
-        return pa.table({"element": np.unique(low[1:][low[1:] == low[:-1]]).astype(np.int64) + (held["part"][0].as_py() << 32)})
+        low = np.sort(np.frombuffer(b"".join(held["elements"].to_pylist()), np.uint32) & np.uint32((1 << within) - 1))
+        found = np.zeros(1 << BITS - RANGE_BITS, bool)
+        found[low[1:][low[1:] == low[:-1]] >> np.uint32(rest)] = True
+        return pa.table({"part": held["part"][:1], "bits": pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())})
 
     parts = map_batches(docs.select("text"), each, "part long, elements binary")
-    return marked(parts.groupBy("part").applyInArrow(several, "element long"), F.col("element"))
+    bits = np.zeros((1 << RANGE_BITS, 1 << BITS - RANGE_BITS - 3), np.uint8)
+    for row in parts.groupBy("part").applyInArrow(several, "part long, bits binary").collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
 
 
 def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
