@@ -35,14 +35,16 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[object])
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows with a non-NULL key that has no parent row."""
-    return child.join(missing_keys(child, column, parent, field), F.col(column) == F.col("_missing"), "left_semi")
+    missing = missing_keys(child, column, parent, field).select("_missing")
+    return child.join(missing, F.col(column) == F.col("_missing"), "left_semi")
 
 
 def missing_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The distinct non-NULL keys of ``child`` that ``parent`` lacks, as
-    ``_missing``. Each key is looked up once, however many rows hold it."""
+    ``_missing``, and how many rows hold each, as ``occurrences``. Each key is
+    looked up once, so rows of a frequent key don't gather in one task."""
     keys = parent.select(F.col(field).alias("_parent_key")).distinct()
-    held = child.select(F.col(column).alias("_missing")).where("_missing is not null").distinct()
+    held = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_missing")).agg(F.count(F.lit(1)).alias("occurrences"))
     return held.join(keys, F.col("_missing") == F.col("_parent_key"), "left_anti")
 
 
@@ -167,7 +169,7 @@ def failing_rows(tables: dict[str, DataFrame], table: str, checks: Sequence[Chec
     columns = rows.columns
     for i, check in enumerate(checks):
         if check.kind in ("unique", "relationship"):
-            bad = check_unique(tables[table], check.column).select("key") if check.kind == "unique" else missing_keys(tables[table], check.column, tables[check.parent], check.parent_field)
+            bad = check_unique(tables[table], check.column).select("key") if check.kind == "unique" else missing_keys(tables[table], check.column, tables[check.parent], check.parent_field).select("_missing")
             bad = bad.toDF(f"_key{i}").withColumn(f"_bad{i}", F.lit(True))
             rows = rows.join(bad, F.col(check.column) == F.col(f"_key{i}"), "left")
             condition = F.col(f"_bad{i}")

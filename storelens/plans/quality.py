@@ -88,15 +88,13 @@ def missing_parents(spark: SparkSession, folder: str) -> DataFrame:
     prods = sales.products(spark, folder)
     seed = read_table(spark, folder, "segment_assignments")
     rels = [
-        ("sales.customer_id", quality.check_relationship(fact, "customer_id", shoppers, "customerid"), "customer_id"),
-        ("sales.product_sku", quality.check_relationship(fact, "product_sku", prods, "product_sku"), "product_sku"),
-        ("seed.customer_id", quality.check_relationship(seed, "customer_id", shoppers, "customerid"), "customer_id"),
+        ("sales.customer_id", quality.missing_keys(fact, "customer_id", shoppers, "customerid")),
+        ("sales.product_sku", quality.missing_keys(fact, "product_sku", prods, "product_sku")),
+        ("seed.customer_id", quality.missing_keys(seed, "customer_id", shoppers, "customerid")),
     ]
     parts = [
-        bad.groupBy(F.col(col).cast("string").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .select(F.lit(rel).alias("relationship"), "key_value", "occurrences")
-        for rel, bad, col in rels
+        bad.select(F.lit(rel).alias("relationship"), F.col("_missing").cast("string").alias("key_value"), "occurrences")
+        for rel, bad in rels
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -81,3 +81,13 @@ def test_reconcile_reports_and_logs_a_mismatch(spark, caplog):
     assert rows["CUSTOMERS"].actual_rows == 3 and rows["CUSTOMERS"].match is False
     assert rows["ONLINE_SALES"].match is True
     assert any("CUSTOMERS" in m for m in caplog.messages)
+
+
+def test_missing_keys_are_counted_before_the_lookup(spark):
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "id long")
+    child = spark.createDataFrame([(1,), (9,), (9,), (8,), (None,), (None,)], "key long")
+    missing = quality.missing_keys(child, "key", parent, "id")
+    assert sorted(map(tuple, missing.collect())) == [(8, 1), (9, 2)]
+    checks = [quality.Check("known", "child", "relationship", "key", parent="parent", parent_field="id"), quality.Check("own", "child", "relationship", "key", parent="child", parent_field="key")]
+    report = quality.quality_report({"child": child, "parent": parent}, checks).collect()
+    assert [(r.test_name, r.failures, r.status) for r in report] == [("known", 3, "error"), ("own", 0, "pass")]
