@@ -185,7 +185,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
 
     Row checks on the same table share one aggregation (a ``count_if`` per
     check); unique checks are a grouped count per key, relationships an anti
-    join. Output: one row per check with its failure count and status
+    join of the counted keys. Output: one row per check with its failure count and status
     (``pass``, or the check's severity).
     """
     parts: list[DataFrame] = []
@@ -205,8 +205,8 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
             bad = check_unique(tables[chk.table], chk.column)
             parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(chk.name).alias("test_name"), "failures"))
         elif chk.kind == "relationship":
-            bad = check_relationship(tables[chk.table], chk.column, tables[chk.parent], chk.parent_field)
-            parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(chk.name).alias("test_name"), "failures"))
+            bad = missing_keys(tables[chk.table], chk.column, tables[chk.parent], chk.parent_field)
+            parts.append(bad.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")).select(F.lit(chk.name).alias("test_name"), "failures"))
         elif chk.kind == "rows":
             parts.append(
                 chk.rows.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(chk.name).alias("test_name"), "failures")
