@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import batch_of, map_batches, read_table, written
 from storelens.llm.components import connected_components
-from storelens.llm.marked import BITS, is_marked, marked
+from storelens.llm.marked import bits_for, is_marked, marked
 from storelens.llm.words import find_words, mix, run_hashes
 
 SHINGLE = 3
@@ -43,6 +43,9 @@ CELLS = 4
 #: Ranges of element hashes in which repeated ones are looked for, as a power
 #: of two, at least 8.
 RANGE_BITS = 10
+#: Characters of text per element that several texts hold, about. A map of these
+#: elements that is too full would let sets without a partner pass.
+REPEATED_EVERY = 64
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
 #: Most bytes of sketches around a leader that are compared at once.
@@ -127,13 +130,14 @@ def _repeated(docs: DataFrame, shingle: int) -> np.ndarray:
 
     Elements are dealt out by their place in the map, so each range of places
     gives its piece of the map."""
-    rest = np.uint64(40 - BITS)
+    size = bits_for((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // REPEATED_EVERY)
+    rest = np.uint64(40 - size)
     within = 40 - RANGE_BITS
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 2000):
             elements = np.concatenate(list(shingle_sets(batch["text"].slice(at, 2000), shingle))) >> np.uint64(24)
-            placed = np.sort((elements & np.uint64((1 << BITS) - 1)) << rest | elements >> np.uint64(BITS))
+            placed = np.sort((elements & np.uint64((1 << size) - 1)) << rest | elements >> np.uint64(size))
             # Two of a kind tell as much as more.
             new = np.ones(len(placed), bool)
             np.not_equal(placed[2:], placed[:-2], out=new[2:])
@@ -144,12 +148,12 @@ def _repeated(docs: DataFrame, shingle: int) -> np.ndarray:
 
     def several(held: pa.Table) -> pa.Table:
         low = np.sort(np.frombuffer(b"".join(held["elements"].to_pylist()), np.uint32) & np.uint32((1 << within) - 1))
-        found = np.zeros(1 << BITS - RANGE_BITS, bool)
+        found = np.zeros(1 << size - RANGE_BITS, bool)
         found[low[1:][low[1:] == low[:-1]] >> np.uint32(rest)] = True
         return pa.table({"part": held["part"][:1], "bits": pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())})
 
     parts = map_batches(docs.select("text"), each, "part long, elements binary")
-    bits = np.zeros((1 << RANGE_BITS, 1 << BITS - RANGE_BITS - 3), np.uint8)
+    bits = np.zeros((1 << RANGE_BITS, 1 << size - RANGE_BITS - 3), np.uint8)
     for row in parts.groupBy("part").applyInArrow(several, "part long, bits binary").collect():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
@@ -176,28 +180,43 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return map_batches(docs, each, "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary")
 
 
-def _elements(docs: DataFrame, sets: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """set_key and elements of the wanted sets, from one document of each.
-    Forty bits of an element tell those of two sets apart."""
-    holders = written(sets.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set-holders")
-    bits = docs.sparkSession.sparkContext.broadcast(marked(holders.where("doc_id is not null"), F.xxhash64("doc_id")))
+def _packed(elements: np.ndarray) -> bytes:
+    """Forty bits of each element, which tell those of two sets apart."""
+    return (elements >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return out.view(np.int64).ravel()
+
+
+def _sent(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
+    """leader, blocks, block, set_key and packed elements of the sets to compare,
+    from one document of each. The sets around a leader are dealt to blocks, and
+    each block gets the leader itself too."""
+    blocks = pairs.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = pairs.join(blocks, "leader").select("set_key", "leader", "blocks", F.pmod(F.hash("set_key"), "blocks").alias("block"))
+    led = blocks.select(F.col("leader").alias("set_key"), "leader", "blocks", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
+    places = own.unionByName(led).groupBy("set_key").agg(F.collect_list(F.struct("leader", "blocks", "block")).alias("places"))
+    first = sets.join(places, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
+    holders = written(first.join(places, "set_key"), "set-holders")
+    bits = docs.sparkSession.sparkContext.broadcast(marked(holders, F.xxhash64("doc_id")))
 
     def holding(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(is_marked(bits.value, batch["place"].to_numpy()))).select(["doc_id", "text"])
 
-    docs = map_batches(docs.withColumn("place", F.xxhash64("doc_id")), holding, "doc_id long, text string")
+    docs = map_batches(docs.where("doc_id is not null").withColumn("place", F.xxhash64("doc_id")), holding, "doc_id long, text string")
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            found = list(shingle_sets(part["text"], shingle))
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
-            yield batch_of(
-                set_key=pa.array([_set_key(s) if len(s) else None for s in found], pa.int64()),
-                elements=pa.ListArray.from_arrays(offsets, (np.concatenate(found) >> np.uint64(24)).view(np.int64)),
-            )
+            # Rows with equal ids may hold other texts.
+            packed = [_packed(s) if len(s) and _set_key(s) == key else None for s, key in zip(shingle_sets(part["text"], shingle), part["set_key"].to_pylist())]
+            yield batch_of(set_key=part["set_key"], places=part["places"], elements=pa.array(packed, pa.binary()))
 
-    return map_batches(docs.join(holders, "doc_id", "left_semi"), each, "set_key long, elements array<long>")
+    found = map_batches(docs.join(holders, "doc_id").select("set_key", "places", "text"), each, "set_key long, places array<struct<leader: long, blocks: int, block: int>>, elements binary")
+    return found.where("elements is not null").select("set_key", "elements", F.inline("places"))
 
 
 def _sharing(sets: DataFrame, starts: DataFrame) -> DataFrame:
@@ -236,9 +255,7 @@ def similar_sets(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     leaders = groups.join(standing, "set_key").groupBy("group").agg(F.max(F.struct("standing", "set_key")).alias("leader")).select("group", F.col("leader.set_key").alias("leader"))
     pairs = written(groups.join(leaders, "group").where("set_key <> leader").select("set_key", "leader").distinct(), "set-pairs")
     pairs = written(_promising(pairs, sets, percent), "set-pairs")
-    wanted = pairs.select("set_key").union(pairs.select("leader")).distinct()
-    elements = written(_elements(docs, sets, wanted, shingle), "set-elements").dropDuplicates(["set_key"])
-    compared = written(_compare(pairs, elements, percent), "set-comparisons")
+    compared = written(_compare(_sent(docs, sets, pairs, shingle), percent), "set-comparisons")
     links = compared.where("linked").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).unionByName(_around_leaders(compared, percent))
     parts = connected_components(links)
     rows = sets.select("doc_id", "n_shingles", "set_key").join(parts.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("part", F.coalesce("component", "set_key"))
@@ -271,7 +288,7 @@ def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.unionByName(pairs.join(few.where("not few"), "leader").select("set_key", "leader"))
 
 
-def _compare(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+def _compare(sent: DataFrame, percent: int) -> DataFrame:
     """Each set against its leader: whether they link, and elements in which
     they differ, enough of them to meet every partner that the leader does not
     connect.
@@ -282,26 +299,67 @@ def _compare(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     differ in from a partner. So they share one of the first elements of each,
     in any order that both follow; elements that the leader lacks come first,
     as they are rarer. ``keys`` is how many.
+
+    Few sets around a leader are compared with each other at once, as they are
+    together here: ``partner`` is then another set that links lead to, and their
+    differences are left out.
     """
-    of_leader = elements.select(F.col("set_key").alias("leader"), F.col("elements").alias("led"))
-    both = pairs.join(elements, "set_key").join(of_leader, "leader")
-    both = both.withColumn("more", F.array_except("elements", "led")).withColumn("less", F.array_except("led", "elements"))
-    both = both.withColumn("linked", F.expr(f"100L * (size(elements) - size(more)) >= {percent}L * (size(led) + size(more))"))
-    both = both.withColumn("apart", F.expr("size(more) + size(less)"))
-    least = F.expr(f"if(linked, apart * {percent} div 200 + 1, greatest(1, apart - size(elements) * {100 - percent} div {percent}))")
-    keys = (F.col("apart") - least + 1).cast("int")
-    # Half of the bits do for the few elements that are left.
-    differs = F.transform(F.concat(F.sort_array("more"), F.sort_array("less")), lambda e: e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-    return both.select("set_key", "leader", "linked", F.size("elements").alias("size"), differs.alias("differs"), keys.alias("keys"))
+
+    def output(rows: list[tuple]) -> pa.RecordBatch:
+        keys, leaders, linked, sizes, differs, first, partners = zip(*rows)
+        return batch_of(
+            set_key=pa.array(keys, pa.int64()), leader=pa.array(leaders, pa.int64()), linked=pa.array(linked), size=pa.array(sizes, pa.int32()),
+            differs=pa.array(differs, pa.list_(pa.int32())), keys=pa.array(first, pa.int32()), partner=pa.array(partners, pa.int64()),
+        )
+
+    def finished(rows: list[tuple]) -> pa.RecordBatch:
+        part = np.arange(len(rows))
+        if not all(r[2] for r in rows):
+            part = _linked_parts(np.array([r[3] for r in rows]), pa.array([r[4] for r in rows], pa.list_(pa.int32())), percent)
+        return output([(*r[:4], None, None, rows[p][0] if p != i else None) for i, (r, p) in enumerate(zip(rows, part.tolist()))])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, led, last = None, np.zeros(0, np.int64), None
+        held, apart_of_held, few = [], 0, False
+        for batch in batches:
+            for leader, blocks, block, key, packed in zip(*(batch[c].to_pylist() for c in ("leader", "blocks", "block", "set_key", "elements"))):
+                if (leader, block) != place and held:
+                    yield finished(held) if few else output(held)
+                    held = []
+                if key == leader:
+                    if (leader, block) != place:
+                        place, led, last, apart_of_held, few = (leader, block), _unpacked(packed), None, 0, blocks == 1
+                # Several rows may hold the same document.
+                elif place == (leader, block) and key != last:
+                    last, own = key, _unpacked(packed)
+                    more, less = np.setdiff1d(own, led), np.setdiff1d(led, own)
+                    apart = len(more) + len(less)
+                    linked = 100 * (len(own) - len(more)) >= percent * (len(led) + len(more))
+                    least = apart * percent // 200 + 1 if linked else max(1, apart - len(own) * (100 - percent) // percent)
+                    # Half of the bits do for the few elements that are left.
+                    differs = (np.concatenate([more, less]) & 0x7FFFFFFF).astype(np.int32)
+                    held.append((key, leader, linked, len(own), differs, apart - least + 1, None))
+                    apart_of_held += apart
+                    few = few and len(held) * apart_of_held <= ROOM
+                    if not few and apart_of_held > ROOM // BLOCK:
+                        yield output(held)
+                        held, apart_of_held = [], 0
+        if held:
+            yield finished(held) if few else output(held)
+
+    # The leader comes first in each block.
+    rows = sent.repartition("leader", "block").sortWithinPartitions("leader", "block", F.col("set_key") != F.col("leader"), "set_key")
+    columns = "set_key long, leader long, linked boolean, size int, differs array<int>, keys int, partner long"
+    return rows.select("leader", "blocks", "block", "set_key", "elements").mapInArrow(each, columns)
 
 
 def _around_leaders(compared: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect whatever the leaders leave apart."""
-    around = compared.groupBy("leader").agg(F.count("*").alias("n"), F.sum(F.size("differs")).alias("apart"), F.min("linked").alias("all_linked"))
-    around = around.where("n > 1 and not all_linked").select("leader", F.expr(f"n <= {BLOCK} and n * apart <= {ROOM}").alias("few"))
-    around = written(around, "set-leaders")
-    whole = compared.join(around.where("few"), "leader").select(F.xxhash64("leader").alias("unit"), "set_key", "size", "differs")
-    met = compared.join(around.where("not few"), "leader").select("leader", "set_key", "linked", F.explode(F.expr("slice(differs, 1, greatest(keys, 0))")).alias("element"))
+    found = compared.where("partner is not null").select(F.col("set_key").alias("a"), F.col("partner").alias("b"))
+    compared = compared.where("differs is not null")
+    around = compared.groupBy("leader").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"))
+    around = written(around.where("n > 1 and not all_linked").select("leader"), "set-leaders")
+    met = compared.join(around, "leader").select("leader", "set_key", "linked", F.explode(F.expr("slice(differs, 1, greatest(keys, 0))")).alias("element"))
     groups = met.groupBy("leader", "element").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked"), F.bit_xor("set_key").alias("members"))
     # The same sets often meet under many elements; once is enough.
     groups = groups.where("n > 1 and not all_linked").groupBy("leader", "members", "n").agg(F.min("element").alias("element"))
@@ -320,7 +378,8 @@ def _around_leaders(compared: DataFrame, percent: int) -> DataFrame:
             moved = part != np.arange(len(part))
             yield batch_of(a=keys[moved], b=keys[part[moved]])
 
-    return rows.select("unit", "set_key", "size", "differs").unionByName(whole).repartition("unit").sortWithinPartitions("unit").mapInArrow(each, "a long, b long")
+    rows = rows.select("unit", "set_key", "size", "differs").repartition("unit").sortWithinPartitions("unit")
+    return found.unionByName(rows.mapInArrow(each, "a long, b long"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
