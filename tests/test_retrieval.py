@@ -193,3 +193,33 @@ def test_sales_per_version_and_failing_rows_catch_planted_cases(spark):
     assert {(r.k, r.n): r.failed_tests for r in failing.collect()} == {
         (1, 5): ["unique"], (1, None): ["amount", "null", "unique"], (2, -1): ["amount", "parent", "range", "values"], (None, 99): ["amount", "where"],
     }
+
+
+def test_search_by_shared_terms_equals_search_of_whole_vectors(spark):
+    rng = np.random.default_rng(3)
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join(rng.choice(words, rng.integers(0, 30))) for _ in range(120)]
+    rows = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts + texts[:20])], "id long, ns string, content string")
+    terms = retrieval.embed_terms(rows)
+    assert all(len(r.embedding.indices) == len(r.embedding.values) <= 30 for r in terms.collect())
+    found = {}
+    for way, vectors in (("terms", terms), ("whole", retrieval.embed_texts(rows))):
+        for alone in (False, True):
+            hits = retrieval.search(vectors.where("id % 5 = 0"), vectors, 4, exclude_self=alone, block_size=50, query_block=20)
+            found[way, alone] = {(r.query_id, r["rank"]): r.score for r in hits.collect()}
+    for alone in (False, True):
+        assert found["terms", alone] and found["terms", alone] == pytest.approx(found["whole", alone])
+
+
+def test_context_search_sends_only_terms_that_occur(spark, tmp_path, monkeypatch):
+    # The page and the question are made up for the test.
+    at = dt.datetime(2024, 1, 1)
+    pages = [("a.pdf", at, 1, 1, "Returns are free within thirty days."), ("b.pdf", at, 1, 1, "Parcels leave the store at noon.")]
+    spark.createDataFrame(pages, "file_path string, modified_at timestamp_ntz, size_bytes long, page_no int, page_text string").write.parquet(f"{tmp_path}/pdf_pages.parquet")
+    turns = [("s", 1, "documents", "human", "Are returns free?"), ("s", 2, "documents", "ai", "Yes.")]
+    spark.createDataFrame(turns, "session_id string, turn int, channel string, msg_type string, content string").write.parquet(f"{tmp_path}/chat_turns.parquet")
+    sent, search = [], retrieval.search
+    monkeypatch.setattr(retrieval, "search", lambda q, c, *a, **b: sent.extend([q, c]) or search(q, c, *a, **b))
+    (row,) = documents.build_context(spark, str(tmp_path)).collect()
+    assert row.hit_count == 2 and [s.source for s in row.sources] == ["a.pdf", "b.pdf"]
+    assert all(r.held < 20 for df in sent for r in df.select(F.size("embedding.values").alias("held")).collect())
