@@ -4,6 +4,7 @@ plus descriptive statistics and equal-width histograms."""
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -37,30 +38,28 @@ def _type_expr(dtype: T.DataType, null_count: F.Column, max_length: F.Column) ->
     return F.concat(base, F.when(null_count == 0, F.lit(" NOT NULL")).otherwise(F.lit("")))
 
 
-def _sort_key(field: T.StructField) -> F.Column:
-    """A struct that orders a column's values by their type: numbers as
-    numbers, dates and times as such, anything else as text. Every column
-    maps into the same struct type, so all columns can be stacked."""
-    c = F.col(field.name)
-    t = field.dataType
-    num = isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType))
-    temporal = isinstance(t, (T.DateType, T.TimestampType, T.TimestampNTZType))
-    return F.struct(
-        (c.cast("double") if num else F.lit(None).cast("double")).alias("n"),
-        (c.cast("timestamp_ntz") if temporal else F.lit(None).cast("timestamp_ntz")).alias("t"),
-        (c.cast("boolean") if isinstance(t, T.BooleanType) else F.lit(None).cast("boolean")).alias("b"),
-        (F.lit(None).cast("string") if num or temporal or isinstance(t, T.BooleanType) else c.cast("string")).alias("s"),
-    )
+def _typed_value(field: T.StructField) -> F.Column:
+    """A column's values as they are counted and ordered: numbers, times and
+    truth values by their type, anything else as text."""
+    typed = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+    c = F.col(f"`{field.name}`")
+    return c if isinstance(field.dataType, typed) else c.cast("string")
+
+
+def _distinct_values(df: DataFrame, ordinal: int, samples: int) -> DataFrame:
+    """How many distinct values a column has, and the smallest as text."""
+    values = df.select(_typed_value(df.schema.fields[ordinal]).alias("v")).where("v is not null").distinct()
+    smallest = values.orderBy("v").limit(samples).agg(F.array_sort(F.collect_list("v")).alias("_s"))
+    counted = values.agg(F.count(F.lit(1)).alias("distinct_count")).crossJoin(smallest)
+    return counted.select(F.lit(ordinal).alias("ordinal"), "distinct_count", F.transform("_s", lambda v: v.cast("string")).alias("sample_values"))
 
 
 def profile_table(df: DataFrame, name: str, samples: int = 3) -> DataFrame:
     """One row per column of ``df``.
 
-    Two passes: one aggregation for row, null and length counts, and one
-    stack of (column, value) pairs made distinct, which gives each column's
-    exact distinct count and its smallest distinct values in typed order. The
-    per-column top-k is a row-number limit that Spark applies within each
-    partition before the shuffle, so no column's values gather in one task.
+    One aggregation takes row, null and length counts. Each column's values are
+    then made distinct on their own, so that a task holds bare values of one
+    column; the smallest are picked without sorting the others.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -88,29 +87,9 @@ def profile_table(df: DataFrame, name: str, samples: int = 3) -> DataFrame:
         )
     )
     per_column = stats.select(rows)
-    stacked = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("ordinal"), _sort_key(f).alias("k"), F.col(f.name).cast("string").alias("txt"))
-                    for i, f in enumerate(fields)
-                ]
-            )
-        )
-    ).where(F.col("txt").isNotNull())
-    values = stacked.distinct()
-    distinct_counts = values.groupBy("ordinal").agg(F.count(F.lit(1)).alias("distinct_count"))
-    w = Window.partitionBy("ordinal").orderBy("k")
-    smallest = (
-        values.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= samples)
-        .groupBy("ordinal")
-        .agg(F.array_sort(F.collect_list(F.struct("_r", "txt"))).alias("_s"))
-        .select("ordinal", F.transform("_s", lambda x: x["txt"]).alias("sample_values"))
-    )
+    values = reduce(DataFrame.unionByName, [_distinct_values(df, i, samples) for i in range(len(fields))])
     return (
-        per_column.join(distinct_counts, "ordinal", "left")
-        .join(smallest, "ordinal", "left")
+        per_column.join(values, "ordinal", "left")
         .select(
             F.lit(name).alias("table_name"),
             "column_name",

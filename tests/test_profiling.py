@@ -56,3 +56,14 @@ def test_histogram_bins_and_edges(spark):
     same = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     one = profiling.histogram(same, "x", 5).collect()
     assert [r.line_count for r in one] == [2, 0, 0, 0, 0]
+
+
+def test_profile_sorts_no_column(spark):
+    """Each column's values are made distinct alone and its smallest are picked,
+    so memory doesn't grow with wide rows that wait to be sorted."""
+    df = spark.createDataFrame([(i, str(i % 7)) for i in range(50)], "id long, name string")
+    found = profiling.profile_table(df, "t")
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.column_name: (r.distinct_count, r.sample_values) for r in found.collect()} == {"id": (50, ["0", "1", "2"]), "name": (7, ["0", "1", "2"])}
+    empty = profiling.profile_table(df.where("id < 0"), "t").collect()
+    assert [(r.distinct_count, r.sample_values) for r in empty] == [(0, [])] * 2
