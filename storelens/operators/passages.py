@@ -48,14 +48,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _picked_vectors(vectors: DataFrame, n: int) -> DataFrame:
+    """The vectors of ``n`` passages. Every task offers up to ``n`` candidates to
+    the one that picks, so it gets ids only."""
+    picked = vectors.select("chunk_id").orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(n)
+    return vectors.join(F.broadcast(picked), "chunk_id", "left_semi").dropDuplicates(["chunk_id"]).select("embedding")
+
+
 def cell_centres(index: LastingTable, vectors: DataFrame | None = None) -> np.ndarray:
     """The centres of the index's cells. The first run picks them among its
     own ``vectors``, about as many as the root of their number."""
     path = f"{index.path}/centres"
     if not has_part_files(index.spark, path):
         n = min(MOST_CELLS, max(1, math.isqrt(vectors.count())))
-        picked = vectors.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(n).select("embedding")
-        picked.coalesce(1).write.mode("append").parquet(path)
+        _picked_vectors(vectors, n).repartition(1).write.mode("append").parquet(path)
     rows = index.spark.read.parquet(path).collect()
     return _unit(np.array([r.embedding for r in rows])) if rows else np.zeros((1, 1), np.float32)
 
@@ -77,7 +83,7 @@ def nearest_cells(centres: np.ndarray, n: int) -> Callable[[str], Column]:
 def cells_to_read(passages: DataFrame, centres: np.ndarray, encoder: Callable) -> int:
     """How many of its nearest cells a question must look into, so that nearly
     all excerpts of stored passages meet their passage."""
-    tried = passages.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(TRIED).select(F.col("cell").alias("own"), F.right("content", F.lit(200)).alias("excerpt"))
+    tried = passages.select("chunk_id", F.col("cell").alias("own"), F.right("content", F.lit(200)).alias("excerpt")).orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(TRIED)
     near = nearest_cells(centres, len(centres))("embedding")
     place = embed_texts(tried, "excerpt", encoder).select(F.array_position(near, F.col("own")).alias("place"))
     return int(place.agg(F.percentile_approx("place", RECALL, 10_000)).first()[0] or 1)

@@ -223,3 +223,13 @@ def test_context_search_sends_only_terms_that_occur(spark, tmp_path, monkeypatch
     (row,) = documents.build_context(spark, str(tmp_path)).collect()
     assert row.hit_count == 2 and [s.source for s in row.sources] == ["a.pdf", "b.pdf"]
     assert all(r.held < 20 for df in sent for r in df.select(F.size("embedding.values").alias("held")).collect())
+
+
+def test_cell_centres_are_picked_by_id(spark):
+    """The one task that picks gets no vectors from the others."""
+    vectors = spark.createDataFrame([(f"c{i}", [float(i), 1.0]) for i in range(60)], "chunk_id string, embedding array<float>").repartition(4)
+    picked = passages._picked_vectors(vectors, 7)
+    tops = [line for line in picked._jdf.queryExecution().executedPlan().toString().splitlines() if "TakeOrdered" in line]
+    assert tops and not any("embedding" in line for line in tops)
+    expected = vectors.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(7)
+    assert sorted(r.embedding for r in picked.collect()) == sorted(r.embedding for r in expected.collect())
