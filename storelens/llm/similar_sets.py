@@ -46,6 +46,8 @@ RANGE_BITS = 10
 #: Characters of text per element that several texts hold, about. A map of these
 #: elements that is too full would let sets without a partner pass.
 REPEATED_EVERY = 64
+#: Elements that are sorted into ranges at once, about.
+SORTED = 1 << 19
 #: Sets per block where differences are compared in pairs.
 BLOCK = 1000
 #: Most bytes of sketches around a leader that are compared at once.
@@ -70,6 +72,20 @@ def shingle_sets(column: pa.Array, shingle: int) -> Iterator[np.ndarray]:
             yield own[new]
 
 
+def _gathered(sets: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The elements of consecutive sets in arrays of about ``SORTED``, however
+    long the texts are."""
+    held, size = [], 0
+    for elements in sets:
+        held.append(elements)
+        size += len(elements)
+        if size >= SORTED:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
 def _bands(size: int, percent: int) -> list[tuple[int, int]]:
     """Number and largest difference k of each band in which a set of ``size``
     elements may meet a partner. Bands grow by half."""
@@ -135,8 +151,8 @@ def _repeated(docs: DataFrame, shingle: int) -> np.ndarray:
     within = 40 - RANGE_BITS
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for at in range(0, batch.num_rows, 2000):
-            elements = np.concatenate(list(shingle_sets(batch["text"].slice(at, 2000), shingle))) >> np.uint64(24)
+        for elements in _gathered(shingle_sets(batch["text"], shingle)):
+            elements >>= np.uint64(24)
             placed = np.sort((elements & np.uint64((1 << size) - 1)) << rest | elements >> np.uint64(size))
             # Two of a kind tell as much as more.
             new = np.ones(len(placed), bool)
@@ -215,7 +231,9 @@ def _sent(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int) -> D
             packed = [_packed(s) if len(s) and _set_key(s) == key else None for s, key in zip(shingle_sets(part["text"], shingle), part["set_key"].to_pylist())]
             yield batch_of(set_key=part["set_key"], places=part["places"], elements=pa.array(packed, pa.binary()))
 
-    found = map_batches(docs.join(holders, "doc_id").select("set_key", "places", "text"), each, "set_key long, places array<struct<leader: long, blocks: int, block: int>>, elements binary")
+    # A broadcast join would leave both Python steps in one task, with a worker
+    # and its memory for each.
+    found = map_batches(docs.join(holders.hint("merge"), "doc_id").select("set_key", "places", "text"), each, "set_key long, places array<struct<leader: long, blocks: int, block: int>>, elements binary")
     return found.where("elements is not null").select("set_key", "elements", F.inline("places"))
 
 
