@@ -43,3 +43,16 @@ def test_newer_than_target(spark):
     assert mark == d and [r.x for r in kept.collect()] == [dt.date(2019, 1, 3)]
     everything, none = incremental.newer_than_target(src, None, "x")
     assert everything.count() == 4 and none is None
+
+
+def test_rows_of_one_value_in_one_task_are_written_by_several(spark, tmp_path):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id", "sha2(string(id), 256) as filler", "'2019-01' as month")
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    size = spark.conf.get(name)
+    spark.conf.set(name, "256k")
+    try:
+        written = files.write_table(rows, f"{tmp_path}/rows", partition_by=["month"])
+    finally:
+        spark.conf.set(name, size)
+    assert written.columns == rows.columns and sorted(map(tuple, written.collect())) == sorted(map(tuple, rows.collect()))
+    assert len(list((tmp_path / "rows" / "month=2019-01").glob("*.parquet"))) > 1
