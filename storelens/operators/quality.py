@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.labels import tenure_segment
+from storelens.sources.files import write_table
+from storelens.sources.tables import run_dir
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -41,11 +43,13 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
 
 def missing_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The distinct non-NULL keys of ``child`` that ``parent`` lacks, as
-    ``_missing``, and how many rows hold each, as ``occurrences``. Each key is
-    looked up once, so rows of a frequent key don't gather in one task."""
-    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
-    held = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_missing")).agg(F.count(F.lit(1)).alias("occurrences"))
-    return held.join(keys, F.col("_missing") == F.col("_parent_key"), "left_anti")
+    ``_missing``, and how many rows hold each, as ``occurrences``. Keys of both
+    are grouped together, each counted where it lies first, so rows of a
+    frequent key don't gather in one task and no keys are sorted."""
+    held = child.select(F.col(column).alias("_missing"), F.lit(False).alias("_known"))
+    keys = held.unionByName(parent.select(F.col(field).alias("_missing"), F.lit(True).alias("_known"))).where(F.col("_missing").isNotNull())
+    counted = keys.groupBy("_missing").agg(F.count_if(~F.col("_known")).alias("occurrences"), F.bool_or("_known").alias("_known"))
+    return counted.where(~F.col("_known")).select(F.col("_missing").cast(child.select(column).schema[0].dataType), "occurrences")
 
 
 def check_range(df: DataFrame, column: str, minimum: float | None = None, maximum: float | None = None) -> DataFrame:
@@ -163,14 +167,16 @@ def _row_condition(check: Check) -> Column:
 def failing_rows(tables: dict[str, DataFrame], table: str, checks: Sequence[Check]) -> DataFrame:
     """The rows of ``table`` that fail any of its ``checks``, with the sorted
     names of all tests they fail as ``failed_tests``. The table is read once for
-    all tests on single rows; keys that occur twice or lack a parent are looked
-    up per key."""
+    all tests on single rows. Keys that occur twice or lack a parent are written
+    first and then looked up: with their true size known, a few are sent to the
+    rows, and for many the rows of a frequent key can be dealt to several
+    tasks."""
     rows, failed = tables[table], []
     columns = rows.columns
     for i, check in enumerate(checks):
         if check.kind in ("unique", "relationship"):
             bad = check_unique(tables[table], check.column).select("key") if check.kind == "unique" else missing_keys(tables[table], check.column, tables[check.parent], check.parent_field).select("_missing")
-            bad = bad.toDF(f"_key{i}").withColumn(f"_bad{i}", F.lit(True))
+            bad = write_table(bad.toDF(f"_key{i}"), run_dir(bad.sparkSession, "failing-keys")).withColumn(f"_bad{i}", F.lit(True))
             rows = rows.join(bad, F.col(check.column) == F.col(f"_key{i}"), "left")
             condition = F.col(f"_bad{i}")
         else:
@@ -184,8 +190,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
     """Evaluate ``checks`` over ``tables``.
 
     Row checks on the same table share one aggregation (a ``count_if`` per
-    check); unique checks are a grouped count per key, relationships an anti
-    join of the counted keys. Output: one row per check with its failure count and status
+    check); unique checks and relationships are grouped counts per key. Output: one row per check with its failure count and status
     (``pass``, or the check's severity).
     """
     parts: list[DataFrame] = []

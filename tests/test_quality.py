@@ -91,3 +91,18 @@ def test_missing_keys_are_counted_before_the_lookup(spark):
     checks = [quality.Check("known", "child", "relationship", "key", parent="parent", parent_field="id"), quality.Check("own", "child", "relationship", "key", parent="child", parent_field="key")]
     report = quality.quality_report({"child": child, "parent": parent}, checks).collect()
     assert [(r.test_name, r.failures, r.status) for r in report] == [("known", 3, "error"), ("own", 0, "pass")]
+
+
+def test_rows_of_a_frequent_key_are_not_gathered_to_look_it_up(spark):
+    rows = spark.range(2000).selectExpr("id", "if(id % 10 < 9, 7, id) as key")
+    parent = spark.range(0, 2000, 2).selectExpr("id as key")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(name)
+    spark.conf.set(name, "4k")
+    try:
+        failing = quality.failing_rows({"t": rows, "p": parent}, "t", [quality.Check("known", "t", "relationship", "key", parent="p", parent_field="key")])
+        assert failing.count() == 2000
+        plan = failing._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
